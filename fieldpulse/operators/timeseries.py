@@ -14,7 +14,9 @@ from fieldpulse.config import ROLLING_DAYS, SERIES
 from fieldpulse.functions.timeparse import utc_hour
 from fieldpulse.operators.enrich import with_instant
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour():
+    """A one-hour interval literal."""
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def daily_series_avg(enriched: DataFrame, value: str = "value_corrected") -> DataFrame:
@@ -104,8 +106,8 @@ def hourly_interpolated(hourly: DataFrame) -> DataFrame:
             "_pv": F.lag("mean_value").over(w),
         }
     )
-    start = F.coalesce(F.col("_ph") + ONE_HOUR, F.col("hour_utc"))
-    d = d.withColumn("_t", F.explode(F.sequence(start, F.col("hour_utc"), ONE_HOUR)))
+    start = F.coalesce(F.col("_ph") + one_hour(), F.col("hour_utc"))
+    d = d.withColumn("_t", F.explode(F.sequence(start, F.col("hour_utc"), one_hour())))
     t, h, ph = (F.unix_seconds(F.col(c)) for c in ("_t", "hour_utc", "_ph"))
     observed = F.col("_t") == F.col("hour_utc")
     line = F.col("_pv") + (F.col("mean_value") - F.col("_pv")) * (t - ph) / (h - ph)
@@ -167,8 +169,8 @@ def outage_intervals(df: DataFrame) -> DataFrame:
     """Maximal runs of consecutive missing UTC hours inside each series' span."""
     return _gaps_between_observed(df).select(
         *SERIES,
-        (F.col("_prev") + ONE_HOUR).alias("outage_start"),
-        (F.col("hour_utc") - ONE_HOUR).alias("outage_end"),
+        (F.col("_prev") + one_hour()).alias("outage_start"),
+        (F.col("hour_utc") - one_hour()).alias("outage_end"),
         F.col("_gap").cast("long").alias("hours"),
     )
 
@@ -184,7 +186,7 @@ def missing_hours_list(df: DataFrame) -> DataFrame:
     return gaps.select(
         *SERIES,
         F.explode(
-            F.sequence(F.col("_prev") + ONE_HOUR, F.col("hour_utc") - ONE_HOUR, ONE_HOUR)
+            F.sequence(F.col("_prev") + one_hour(), F.col("hour_utc") - one_hour(), one_hour())
         ).alias("hour_utc"),
     )
 
@@ -199,7 +201,7 @@ def series_hour_bounds(df: DataFrame) -> DataFrame:
 def hourly_spine(bounds: DataFrame) -> DataFrame:
     """Every UTC hour from min_h to max_h inclusive, per series."""
     return bounds.select(
-        *SERIES, F.explode(F.sequence("min_h", "max_h", ONE_HOUR)).alias("hour_utc")
+        *SERIES, F.explode(F.sequence("min_h", "max_h", one_hour())).alias("hour_utc")
     )
 
 
