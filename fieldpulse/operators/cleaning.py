@@ -28,8 +28,10 @@ def first_per_key(
     repeated a billion times costs one row per map task, not one task.
     Nulls in key columns compare equal, as in grouping.
     """
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]))
+    # Order columns that are part of the key are constant within a group.
+    ranking = [c for c in order if c not in key]
+    rest = [c for c in df.columns if c not in key and c not in ranking]
+    packed = F.min(F.struct(*[F.col(c) for c in ranking], *[F.col(c) for c in rest]))
     return df.groupBy(*key).agg(packed.alias("_first")).select(*key, "_first.*").select(*df.columns)
 
 
