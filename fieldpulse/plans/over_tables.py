@@ -395,3 +395,17 @@ def read_store_schema():
     from fieldpulse.config import ENRICHED_SCHEMA
 
     return ENRICHED_SCHEMA
+
+
+def incremental_daily_rollup(spark, folder):
+    """Accepted new files processed in weekly landing groups; the final rollup."""
+    from fieldpulse.plans.rollup import rollup_in_runs
+
+    root = work_dir(spark, "rollup")
+    week = F.floor(F.unix_seconds("landed_at") / F.lit(7 * 86400))
+    return rollup_in_runs(spark, area(spark, folder), ledger(spark, folder), root, week)
+
+
+def hourly_spine_coverage(spark, folder):
+    """Every UTC hour of each series' span with whether it holds a reading."""
+    return timeseries.hourly_coverage(readings(spark, folder))

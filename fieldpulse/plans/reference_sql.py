@@ -216,6 +216,16 @@ FROM grid g ANTI JOIN obs o
   ON g.sensor_id IS NOT DISTINCT FROM o.sensor_id
  AND g.reading_type IS NOT DISTINCT FROM o.reading_type AND g.h = o.h"""
 
+HOURLY_SPINE_COVERAGE_SQL = f"""WITH {_OBSERVED},
+spans AS (SELECT sensor_id, reading_type, min(h) AS lo, max(h) AS hi FROM obs GROUP BY ALL),
+grid AS (
+  SELECT s.sensor_id, s.reading_type, g.generate_series AS h
+  FROM spans s, generate_series(s.lo, s.hi, INTERVAL 1 HOUR) g)
+SELECT g.sensor_id, g.reading_type, g.h AS hour_utc, o.h IS NOT NULL AS matched
+FROM grid g LEFT JOIN obs o
+  ON g.sensor_id IS NOT DISTINCT FROM o.sensor_id
+ AND g.reading_type IS NOT DISTINCT FROM o.reading_type AND g.h = o.h"""
+
 OUTAGE_INTERVALS_SQL = f"""WITH {_OBSERVED},
 nb AS (SELECT *, lag(h) OVER (PARTITION BY sensor_id, reading_type ORDER BY h) AS ph FROM obs)
 SELECT sensor_id, reading_type, ph + INTERVAL 1 HOUR AS outage_start, h - INTERVAL 1 HOUR AS outage_end,
@@ -545,6 +555,14 @@ batch AS (SELECT * FROM readings WHERE source_file IN (SELECT file_name FROM aud
 ) + ")"
 RESTART_AFTER_FAILURE_SQL = BATCH_RUN_SQL
 
+# The rollup after all runs equals the daily and rolling means of all
+# accepted new files' rows taken as one batch.
+INCREMENTAL_DAILY_ROLLUP_SQL = f"""WITH {_AUDIT},
+batch AS (SELECT * FROM readings WHERE source_file IN (SELECT file_name FROM audit WHERE reason IS NULL))
+""" + ROLLING_7D_AVG_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1).replace(
+    "FROM readings", "FROM batch"
+) + ")"
+
 # Job name -> reference SQL, for the jobs that have one.
 BY_JOB = {
     "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
@@ -567,6 +585,7 @@ BY_JOB = {
     "hourly_gaps": HOURLY_GAPS_SQL,
     "missing_hours_list": MISSING_HOURS_LIST_SQL,
     "outage_intervals": OUTAGE_INTERVALS_SQL,
+    "hourly_spine_coverage": HOURLY_SPINE_COVERAGE_SQL,
     "daily_hour_coverage": DAILY_HOUR_COVERAGE_SQL,
     "local_time_fields": LOCAL_TIME_FIELDS_SQL,
     "dedup_by_instant": DEDUP_BY_INSTANT_SQL,
@@ -605,4 +624,5 @@ BY_JOB = {
     "write_by_date_store": WRITE_BY_DATE_STORE_SQL,
     "batch_run": BATCH_RUN_SQL,
     "restart_after_failure": RESTART_AFTER_FAILURE_SQL,
+    "incremental_daily_rollup": INCREMENTAL_DAILY_ROLLUP_SQL,
 }
