@@ -409,3 +409,29 @@ def incremental_daily_rollup(spark, folder):
 def hourly_spine_coverage(spark, folder):
     """Every UTC hour of each series' span with whether it holds a reading."""
     return timeseries.hourly_coverage(readings(spark, folder))
+
+
+def forecast_next_day_avg(spark, folder):
+    """Next local-day forecast per series from its daily averages."""
+    from fieldpulse.operators.models import forecast_next_day_avg as forecast
+
+    return forecast(timeseries.daily_series_avg(enriched_rows(spark, folder)))
+
+
+def sensor_profile_clusters(spark, folder):
+    """Sensors clustered by the shape of their 24-hour local temperature profile."""
+    from fieldpulse.operators.models import sensor_profile_clusters as clusters
+    from fieldpulse.operators.models import temperature_profiles
+
+    return clusters(temperature_profiles(enriched_rows(spark, folder)))
+
+
+def anomaly_model_scores(spark, folder):
+    """Cleaned, filled readings scored by their type's multivariate model."""
+    from fieldpulse.operators.models import anomaly_model_scores as scores
+
+    rows = _transform_readings(readings(spark, folder))
+    return scores(rows).select(
+        "source_file", "file_row", "sensor_id", "reading_type", "value_calibrated", "timestamp_ist",
+        "battery_level", "anomalous_reading", "anomaly_score",
+    )
