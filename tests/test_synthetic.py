@@ -1,0 +1,34 @@
+"""The sample generator: shape, fault rates and partition independence."""
+
+from pyspark.sql import functions as F
+
+from fieldpulse.synthetic import generate_readings, inject_faults, write_daily_raw
+
+
+def test_shape_and_ranges(spark):
+    df = generate_readings(spark, days=2, sensors=3)
+    assert df.count() == 2 * 3 * 24 * 4
+    per_hour = df.groupBy("sensor_id", "reading_type", F.date_trunc("HOUR", "timestamp")).count()
+    assert per_hour.where(F.col("count") != 1).count() == 0
+    bad = df.where(
+        ((F.col("reading_type") == "temperature") & ~F.col("value").between(15, 40))
+        | ~F.col("battery_level").between(20, 100)
+    )
+    assert bad.count() == 0
+
+
+def test_fault_rates_and_determinism(spark):
+    clean = generate_readings(spark, days=10, sensors=10, seed=3)
+    faulty = inject_faults(clean, seed=3)
+    n = faulty.count()
+    missing = faulty.where(F.col("value").isNull()).count() / n
+    no_battery = faulty.where(F.col("battery_level").isNull()).count() / n
+    assert 0.04 < missing < 0.06 and 0.04 < no_battery < 0.06
+    again = inject_faults(generate_readings(spark, days=10, sensors=10, seed=3).repartition(7), seed=3)
+    assert faulty.exceptAll(again).count() == 0
+
+
+def test_daily_folders(spark, scratch):
+    write_daily_raw(inject_faults(generate_readings(spark, days=3, sensors=2)), f"{scratch}/raw")
+    back = spark.read.parquet(f"{scratch}/raw")
+    assert back.select("day").distinct().count() == 3 and back.count() == 3 * 2 * 96
