@@ -34,7 +34,7 @@ from fieldpulse.operators.patterns import spike_detection as _spike_detection
 from fieldpulse.operators.patterns import stuck_value_runs as _stuck_value_runs
 from fieldpulse.plans.batch import rerun_after_interruption, run_batch
 from fieldpulse.plans.transform import enrich_rows, transform_readings as _transform_readings
-from fieldpulse.session import use_utc, work_dir
+from fieldpulse.session import checkpoint_dir, use_utc, work_dir
 from fieldpulse.sinks.report import render_quality_report, write_quality_report as _write_report
 from fieldpulse.sinks.store import DATE_LAYOUT, SENSOR_LAYOUT, read_store, write_store
 from fieldpulse.sources import landing
@@ -43,11 +43,13 @@ from fieldpulse.sources.ledger import append_ledger
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
+    checkpoint_dir(spark)
     return spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/readings.parquet")
 
 
 def area(spark: SparkSession, folder: str) -> landing.LandingArea:
     use_utc(spark)
+    checkpoint_dir(spark)
     return landing.landing_from_tables(spark, folder)
 
 
@@ -324,14 +326,14 @@ def quality_percentages(spark, folder):
 
 def quality_report(spark, folder):
     """The long-form report; the text rendering is also written to a work folder."""
-    report = quality.quality_report(readings(spark, folder))
+    report = quality.quality_report(readings(spark, folder)).checkpoint(eager=True)
     _write_report(report, work_dir(spark, "report") + "/quality_report")
     return report
 
 
 def write_quality_report(spark, folder):
     """Write the text report for all readings and return its rendered lines."""
-    report = quality.quality_report(readings(spark, folder))
+    report = quality.quality_report(readings(spark, folder)).checkpoint(eager=True)
     _write_report(report, work_dir(spark, "report") + "/quality_report")
     return render_quality_report(report)
 
