@@ -128,8 +128,9 @@ def file_audit(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     new = listed if ledger is None else listed.join(
         ledger.select("file_name"), on="file_name", how="left_anti"
     )
-    new_names = new.select(F.col("file_name").alias("source_file"))
-    found = rows_per_file(area.rows.join(new_names, on="source_file", how="left_semi"))
+    # Counting per file first collapses the rows map-side to about one row
+    # per file and task, so only counts are shuffled and joined.
+    found = rows_per_file(area.rows)
     missing, extra = _gate_columns(F.col("columns"))
     gate_ok = (F.size(missing) == 0) & (F.size(extra) == 0)
     rows_found = F.coalesce(F.col("rows_found"), F.lit(0).cast("long"))
@@ -152,10 +153,27 @@ def file_audit(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     )
 
 
+# File-name lists up to this many names are broadcast after a count.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def rows_of_files(rows: DataFrame, names: DataFrame, max_names: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Rows whose source_file is in ``names`` (a ``file_name`` column).
+
+    A run's file list is usually small: after a count it is broadcast and the
+    rows are filtered where they are read. Beyond ``max_names`` the filter is
+    an ordinary semi-join, which adaptive execution splits if one file is hot.
+    """
+    keys = names.select(F.col("file_name").alias("source_file")).distinct()
+    if keys.limit(max_names + 1).count() <= max_names:
+        keys = F.broadcast(keys)
+    return rows.join(keys, on="source_file", how="left_semi")
+
+
 def accepted_rows(area: LandingArea, audit: DataFrame) -> DataFrame:
     """The rows of accepted files, all seven columns unchanged."""
-    ok = audit.where(F.col("accepted")).select(F.col("file_name").alias("source_file"))
-    return area.rows.join(ok, on="source_file", how="left_semi").select(*RAW_SCHEMA.fieldNames())
+    ok = audit.where(F.col("accepted")).select("file_name")
+    return rows_of_files(area.rows, ok).select(*RAW_SCHEMA.fieldNames())
 
 
 def ingest_new_files(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
