@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.config import LEDGER_SCHEMA, RAW_SCHEMA, SERIES
+from fieldpulse.config import ENRICHED_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from fieldpulse.operators import diagnostics, quality, stats, timeseries
 from fieldpulse.operators.cleaning import (
     clean_readings,
@@ -384,7 +384,7 @@ def batch_run(spark, folder):
     ledger_path, store_path, report_path = _job_paths(spark, folder)
     result = run_batch(spark, area(spark, folder), ledger_path, store_path, report_path)
     if result.stored is None:
-        return spark.createDataFrame([], read_store_schema())
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
     return result.stored
 
 
@@ -393,12 +393,6 @@ def restart_after_failure(spark, folder):
     return rerun_after_interruption(spark, area(spark, folder), ledger_path, store_path, report_path)
 
 
-def read_store_schema():
-    from fieldpulse.config import ENRICHED_SCHEMA
-
-    return ENRICHED_SCHEMA
-
-
 def incremental_daily_rollup(spark, folder):
     """Accepted new files processed in weekly landing groups; the final rollup."""
     from fieldpulse.plans.rollup import rollup_in_runs

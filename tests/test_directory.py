@@ -3,7 +3,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pandas as pd
-from pyspark.sql import functions as F
 
 from fieldpulse.plans.cli import main
 from fieldpulse.sources.directory import catalog_directory

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldpulse.operators.cleaning import (
     dedup_by_instant,
