@@ -66,7 +66,7 @@ def _close(a, b) -> bool:
 
 
 def compare(spark_df, folder: str, sql: str, max_show: int = 3) -> list[str]:
-    """Differences between the Spark result and the reference, as messages."""
+    """Differences between the Spark result and the SQL result, as messages."""
     got = spark_df.toPandas()
     want = duck(folder, sql)
     if list(got.columns) != list(want.columns):
