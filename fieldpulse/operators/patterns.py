@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.config import SERIES
 from fieldpulse.operators.ordered import forward_fill, previous_values
+from fieldpulse.operators.selection import grouped_median
 
 TIME_ORDER = ("ts_utc", "source_file", "file_row")
 
@@ -28,12 +29,7 @@ def spike_detection(df: DataFrame, factor: float = 5.0, value: str = "value_cali
     d = df.where(F.col("ts_utc").isNotNull())
     d = previous_values(d, [value], order=TIME_ORDER, buckets=_day_bucket(), part=SERIES)
     d = d.withColumn("step", F.abs(F.col(value) - F.col(f"prev_{value}")))
-    scale = (
-        d.where(F.col("step").isNotNull())
-        .groupBy(*SERIES)
-        .agg(F.median("step").alias("scale"))
-        .where(F.col("scale") > 0)
-    )
+    scale = grouped_median(d, list(SERIES), "step", out="scale").where(F.col("scale") > 0)
     return (
         d.join(scale, on=list(SERIES), how="inner")
         .where(F.col("step") > F.lit(factor) * F.col("scale"))
