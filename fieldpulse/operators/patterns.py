@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldpulse.config import SERIES
 from fieldpulse.operators.ordered import forward_fill, previous_values
 from fieldpulse.operators.selection import grouped_median
+from fieldpulse.session import checkpoint_dir
 
 TIME_ORDER = ("ts_utc", "source_file", "file_row")
 
@@ -26,9 +27,11 @@ def spike_detection(df: DataFrame, factor: float = 5.0, value: str = "value_cali
     """Readings whose step from the previous reading of the series exceeds
     ``factor`` times the series' median absolute step (series with a
     positive median only)."""
+    checkpoint_dir(df.sparkSession)
     d = df.where(F.col("ts_utc").isNotNull())
     d = previous_values(d, [value], order=TIME_ORDER, buckets=_day_bucket(), part=SERIES)
     d = d.withColumn("step", F.abs(F.col(value) - F.col(f"prev_{value}")))
+    d = d.select("source_file", "file_row", *SERIES, "ts_utc", "step").checkpoint(eager=True)
     scale = grouped_median(d, list(SERIES), "step", out="scale").where(F.col("scale") > 0)
     return (
         d.join(scale, on=list(SERIES), how="inner")

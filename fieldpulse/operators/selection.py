@@ -36,7 +36,9 @@ def grouped_median(
     the two middle values for an even count). Null values are ignored."""
     keys = list(keys)
     checkpoint_dir(df.sparkSession)
-    d = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    # Every pass reads the candidates again; materialise the narrow
+    # (keys, value) projection once so the input plan is not re-run.
+    d = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).checkpoint(eager=True)
     stats = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
