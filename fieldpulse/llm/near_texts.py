@@ -24,8 +24,10 @@ from fieldpulse.llm.tables import components, repeated_keys, saved, small
 BAND = 1.5
 #: Words of 64 bits in the folded sketch.
 FOLD = 8
-#: Members of one segment value that a task compares with each other at a time.
+#: Texts of one group that a task compares with each other at a time.
 GROUP = 4096
+#: N-grams that the texts of such a block may have together.
+GROUP_GRAMS = 2_000_000
 
 
 def _allowed(total: np.ndarray | int, percent: int):
@@ -64,7 +66,7 @@ def _set_code(grams: np.ndarray) -> int:
 
 
 def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For rows of id and text: id, text_code, n (distinct n-grams), node (a code
+    """For rows of id, text and row_code: id, row_code, n (distinct n-grams), node (a code
     of the n-gram set, null without n-grams), keys and fold."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,77 +83,106 @@ def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 rows = batch.slice(block.first, block.last - block.first)
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])])
                 yield pa.record_batch({
-                    "id": rows.column("id"), "text_code": rows.column("text_code"), "n": pa.array(n, pa.int64()),
+                    "id": rows.column("id"), "row_code": rows.column("row_code"), "n": pa.array(n, pa.int64()),
                     "node": pa.array(node, pa.int64()),
                     "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
                     "fold": pa.array(fold, pa.binary()),
                 })
 
-    return docs.withColumn("text_code", F.xxhash64("text")).mapInArrow(
-        sketch, "id long, text_code long, n long, node long, keys array<long>, fold binary")
-
-
-def _candidates(percent: int):
-    """Compare texts that share a key; rows come sorted by key and block pair."""
-
-    def compare(rows: list[np.ndarray]) -> pa.RecordBatch:
-        key, cell, side, node, n, fold = rows
-        found, near, lag = [np.zeros((2, 0), np.int64)], np.arange(len(key)), 1
-        while near.size:
-            near = near[near + lag < len(key)]
-            far = near + lag
-            same = (key[far] == key[near]) & (cell[far] == cell[near])
-            near, far = near[same], far[same]
-            total, least = n[near] + n[far], np.minimum(n[near], n[far])
-            good = (least * 100 >= percent * (total - least)) & (node[near] != node[far])
-            good &= (side[near] == 0) | (side[near] != side[far])
-            u, v = near[good], far[good]
-            bits = np.bitwise_count(fold[u] ^ fold[v]).sum(axis=1, dtype=np.int64)
-            good = bits <= _allowed(n[u] + n[v], percent)
-            found.append(np.sort(np.stack([node[u[good]], node[v[good]]]), axis=0))
-            lag += 1
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.record_batch({"a": pairs[0], "b": pairs[1]})
-
-    def read(batch: pa.RecordBatch) -> list[np.ndarray]:
-        fold = np.frombuffer(b"".join(batch.column("fold").to_pylist()), np.uint64).reshape(-1, FOLD)
-        return [batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "cell", "side", "node", "n")] + [fold]
+    return docs.mapInArrow(
+        sketch, "id long, row_code long, n long, node long, keys array<long>, fold binary")
+
+
+def _close(rows: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group and cell whose sizes and folded sketches allow
+    a link, nearest first. Rows come sorted by group and cell."""
+    group, cell, side, node, n, fold = (rows[c] for c in ("group", "cell", "side", "node", "n", "fold"))
+    found, near, lag = [np.zeros((3, 0), np.int64)], np.arange(len(group)), 1
+    while near.size:
+        near = near[near + lag < len(group)]
+        far = near + lag
+        same = (group[far] == group[near]) & (cell[far] == cell[near])
+        near, far = near[same], far[same]
+        total, least = n[near] + n[far], np.minimum(n[near], n[far])
+        good = (least * 100 >= percent * (total - least)) & (node[near] != node[far])
+        good &= (side[near] == 0) | (side[near] != side[far])
+        u, v = near[good], far[good]
+        bits = np.bitwise_count(fold[u] ^ fold[v]).sum(axis=1, dtype=np.int64)
+        good = bits <= _allowed(n[u] + n[v], percent)
+        found.append(np.stack([bits[good], u[good], v[good]]))
+        lag += 1
+    bits, u, v = np.concatenate(found, axis=1)
+    order = np.argsort(bits, kind="stable")
+    return u[order], v[order]
+
+
+def _forest(rows: dict[str, np.ndarray], percent: int, check: bool) -> pa.RecordBatch:
+    """Links that connect all rows that allowed pairs connect; with ``check``
+    only pairs whose full n-gram sets are similar enough count."""
+    up = list(range(len(rows["node"])))
+
+    def top(x: int) -> int:
+        while up[x] != x:
+            up[x] = x = up[up[x]]
+        return x
+
+    kept = []
+    for u, v in zip(*(x.tolist() for x in _close(rows, percent))):
+        if (x := top(u)) != (y := top(v)):
+            if check:
+                both = np.sort(np.concatenate([rows["grams"][u], rows["grams"][v]]), kind="stable")
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                if 100 * shared < percent * (len(both) - shared):
+                    continue
+            up[x] = y
+            kept.append((u, v))
+    pairs = np.array(kept, np.int64).reshape(-1, 2)
+    pairs = np.unique(np.sort(rows["node"][pairs], axis=1), axis=0)
+    return pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _linked(percent: int, check: bool):
+    """Run ``_forest`` over whole groups of a partition sorted by group and cell."""
+
+    def read(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("group", "cell", "side", "node", "n")}
+        if check:
+            rows["grams"] = np.fromiter((np.frombuffer(x, np.uint64) for x in batch.column("grams").to_pylist()), object, batch.num_rows)
+            rows["fold"] = np.stack([_segments(x, FOLD) for x in rows["grams"]])
+        else:
+            rows["fold"] = np.frombuffer(b"".join(batch.column("fold").to_pylist()), np.uint64).reshape(-1, FOLD)
+        return rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[np.ndarray] = []
+        rest: dict[str, np.ndarray] = {}
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = read(batch)
             if rest:
-                rows = [np.concatenate(x) for x in zip(rest, rows)]
-            # The last key may go on in the next batch.
-            other = np.flatnonzero((rows[0] != rows[0][-1]) | (rows[1] != rows[1][-1]))
+                rows = {c: np.concatenate([rest[c], rows[c]]) for c in rows}
+            # The last group may go on in the next batch.
+            other = np.flatnonzero((rows["group"] != rows["group"][-1]) | (rows["cell"] != rows["cell"][-1]))
             cut = int(other[-1]) + 1 if other.size else 0
-            rest = [x[cut:] for x in rows]
+            rest = {c: x[cut:] for c, x in rows.items()}
             if cut:
-                yield compare([x[:cut] for x in rows])
+                yield _forest({c: x[:cut] for c, x in rows.items()}, percent, check)
         if rest:
-            yield compare(rest)
+            yield _forest(rest, percent, check)
 
     return run
 
 
-def _verify(percent: int):
-    """Keep pairs whose full n-gram sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, x, y = (batch.column(c).to_pylist() for c in ("a", "b", "x", "y"))
-            good = []
-            for i in range(len(a)):
-                u, v = np.frombuffer(x[i], np.uint64), np.frombuffer(y[i], np.uint64)
-                both = np.sort(np.concatenate([u, v]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}).filter(pa.array(good, pa.bool_()))
-
-    return run
+def _in_cells(df: DataFrame) -> DataFrame:
+    """Cut groups into ``parts`` blocks; each pair of blocks, and each block with
+    itself, is a cell that is compared by itself."""
+    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    return (
+        df.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("cell", (F.least("block", "other") * F.col("parts") + F.greatest("block", "other")).cast("long"))
+        .withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
+        .drop("block", "other", "parts").repartition("group", "cell").sortWithinPartitions("group", "cell")
+    )
 
 
 def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
@@ -166,42 +197,34 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     null ids take part but never name a component unless all of its ids are
     null. Other columns are not read.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).withColumn(
+        "row_code", F.xxhash64("id", "text"))
     rows = saved(sketched(texts, size, percent))
-    shared = small(saved(repeated_keys(rows, "keys")))
-    parts = F.ceil(F.col("k") / GROUP).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    filled = rows.where("node is not null")
+    shared = repeated_keys(rows, "keys").select("key", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
+    sketches = filled.groupBy("node").agg(F.first("n").alias("n"), F.first("fold").alias("fold"), F.min("row_code").alias("row_code"))
     members = (
-        rows.where("node is not null").select("node", "n", "fold", F.explode("keys").alias("key"))
-        .join(shared.withColumnRenamed("n", "k"), "key")
-        .withColumn("parts", parts).withColumn("block", block)
-        # A value of very many texts is cut into blocks, and every pair of blocks is compared by itself.
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("key", (F.least("block", "other") * F.col("parts") + F.greatest("block", "other")).alias("cell"),
-                F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "node", "n", "fold")
-        .distinct()
+        filled.select("node", F.explode("keys").alias("key")).join(shared, "key").distinct()
+        .join(sketches.drop("row_code"), "node").withColumnRenamed("key", "group")
     )
-    pairs = saved(members.repartition("key", "cell").sortWithinPartitions("key", "cell")
-                  .mapInArrow(_candidates(percent), "a long, b long").distinct())
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = small(saved(rows.join(nodes, "node").groupBy("node").agg(F.min("text_code").alias("text_code"))))
+    # Groups that sketches allow hold every true group whole; n-gram sets then decide within each.
+    maybe = components(_in_cells(members).mapInArrow(_linked(percent, False), "a long, b long"))
+    maybe = saved(maybe.union(maybe.select("root", "root").distinct()).join(sketches.select("node", "n", "row_code"), "node"))
+    parts = maybe.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / GROUP, F.sum("n") / GROUP_GRAMS)).cast("int").alias("parts"))
+    chosen = small(saved(maybe.join(parts, "root").select("row_code", F.col("root").alias("group"), "parts", "node")))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in blocks(batch.column("text")):
                 w = words(b)
                 grams = [shingles(w.code[i:j], size) for i, j in zip(w.of, w.of[1:])]
-                yield pa.record_batch({"node": pa.array([_set_code(g) for g in grams], pa.int64()),
-                                       "grams": pa.array([g.tobytes() for g in grams], pa.binary())})
-
-    sets = saved(texts.withColumn("text_code", F.xxhash64("text")).join(needed, "text_code", "left_semi").select("text")
-                 .mapInArrow(full, "node long, grams binary").dropDuplicates(["node"]))
-    links = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-        .select("a", "b", "x", "y").mapInArrow(_verify(percent), "a long, b long")
-    )
-    roots = small(components(links))
+                rows = batch.slice(b.first, b.last - b.first)
+                yield pa.record_batch({c: rows.column(c) for c in ("group", "parts", "node")} | {
+                    "n": pa.array([len(g) for g in grams], pa.int64()), "grams": pa.array([g.tobytes() for g in grams], pa.binary())})
+
+    sets = texts.join(chosen, "row_code").select("group", "parts", "node", "text").mapInArrow(
+        full, "group long, parts int, node long, n long, grams binary")
+    roots = components(_in_cells(sets).mapInArrow(_linked(percent, True), "a long, b long"))
     placed = rows.select("id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("node is not null").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(least, "root", "left").select(
