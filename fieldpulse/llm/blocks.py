@@ -84,13 +84,13 @@ class Words(NamedTuple):
     of: np.ndarray
 
 
-def words(block: Block) -> Words:
-    """The words of every document, split at white space, A-Z lower-cased.
+def words(block: Block, lower: bool = True) -> Words:
+    """The words of every document, split at white space, A-Z lower-cased if ``lower``.
 
     Equal words have equal codes, on every machine; different words have
     different codes but for a chance of one in 2**64 a pair.
     """
-    data = LOWER[block.data]
+    data = LOWER[block.data] if lower else block.data
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~SPACE[data]
