@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import blocks, scramble, shingles, words
-from fieldpulse.llm.tables import components, repeated_keys, saved, small
+from fieldpulse.llm.tables import components, in_cells, repeated_keys, saved, small
 
 #: Each size band reaches from one size to this many times it.
 BAND = 1.5
@@ -173,18 +173,6 @@ def _linked(percent: int, check: bool):
     return run
 
 
-def _in_cells(df: DataFrame) -> DataFrame:
-    """Cut groups into ``parts`` blocks; each pair of blocks, and each block with
-    itself, is a cell that is compared by itself."""
-    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    return (
-        df.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("cell", (F.least("block", "other") * F.col("parts") + F.greatest("block", "other")).cast("long"))
-        .withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
-        .drop("block", "other", "parts").repartition("group", "cell").sortWithinPartitions("group", "cell")
-    )
-
-
 def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
                percent: int = 80) -> DataFrame:
     """Group texts whose word n-gram sets have a Jaccard similarity of at least ``percent``.
@@ -208,7 +196,7 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         .join(sketches.drop("row_code"), "node").withColumnRenamed("key", "group")
     )
     # Groups that sketches allow hold every true group whole; n-gram sets then decide within each.
-    maybe = components(_in_cells(members).mapInArrow(_linked(percent, False), "a long, b long"))
+    maybe = components(in_cells(members).mapInArrow(_linked(percent, False), "a long, b long"))
     maybe = saved(maybe.union(maybe.select("root", "root").distinct()).join(sketches.select("node", "n", "row_code"), "node"))
     parts = maybe.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / GROUP, F.sum("n") / GROUP_GRAMS)).cast("int").alias("parts"))
     chosen = small(saved(maybe.join(parts, "root").select("row_code", F.col("root").alias("group"), "parts", "node")))
@@ -224,7 +212,7 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     sets = texts.join(chosen, "row_code").select("group", "parts", "node", "text").mapInArrow(
         full, "group long, parts int, node long, n long, grams binary")
-    roots = components(_in_cells(sets).mapInArrow(_linked(percent, True), "a long, b long"))
+    roots = components(in_cells(sets).mapInArrow(_linked(percent, True), "a long, b long"))
     placed = rows.select("id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("node is not null").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(least, "root", "left").select(

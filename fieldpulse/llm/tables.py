@@ -70,6 +70,19 @@ def repeated_keys(df: DataFrame, column: str) -> DataFrame:
     return counted.repartition(tasks, "part").mapInArrow(merge, "key long, n long")
 
 
+def in_cells(df: DataFrame) -> DataFrame:
+    """Cut groups of nodes into ``parts`` blocks; each pair of blocks, and each block with
+    itself, is a cell that is compared by itself. In a cell of two blocks, column side tells
+    them apart; in others it is 0. Partitions hold whole cells, sorted."""
+    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    return (
+        df.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("cell", (F.least("block", "other") * F.col("parts") + F.greatest("block", "other")).cast("long"))
+        .withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
+        .drop("block", "other", "parts").repartition("group", "cell").sortWithinPartitions("group", "cell")
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected links between long ids.
 
