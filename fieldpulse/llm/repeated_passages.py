@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import Block, blocks, scramble
 from fieldpulse.llm.suffixes import suffix_order
-from fieldpulse.llm.tables import repeated_keys, saved, small
+from fieldpulse.llm.tables import attached, repeated_keys, saved, small
 
 #: Bytes whose hash makes a position a cut point or not.
 GRAM = 16
@@ -228,10 +228,9 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 40
     texts = docs.select("row_code", text.alias("text"))
     changed = saved(repeated_spans(texts, length).select("row_code", "text", "spans").mapInArrow(
         _remove, "row_code long, n_removed long, n_spans long, kept_sha256 string, kept string"))
-    codes = small(changed.select("row_code"))
-    same = docs.join(codes, "row_code", "left_anti").withColumns({
-        "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long"), "kept_sha256": F.sha2(text, 256), "kept": text})
-    return docs.join(codes, "row_code", "left_semi").join(changed, "row_code").unionByName(same).drop("row_code")
+    return attached(docs, changed, "row_code").withColumns({
+        "n_removed": F.coalesce("n_removed", F.lit(0)), "n_spans": F.coalesce("n_spans", F.lit(0)),
+        "kept_sha256": F.coalesce("kept_sha256", F.sha2(text, 256)), "kept": F.coalesce("kept", text)}).drop("row_code")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

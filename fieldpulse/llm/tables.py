@@ -30,6 +30,14 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def attached(df: DataFrame, extra: DataFrame, key: str) -> DataFrame:
+    """Left join of wide rows with a saved table that has some of their keys, each
+    once. Only the rows with such a key are shuffled while the keys are few."""
+    keys = small(extra.select(key))
+    with_extra = df.join(keys, key, "left_semi").join(extra, key)
+    return with_extra.unionByName(df.join(keys, key, "left_anti"), allowMissingColumns=True)
+
+
 def repeated_keys(df: DataFrame, column: str) -> DataFrame:
     """Keys in at least two rows' arrays of 64-bit keys: columns key and n.
 
