@@ -74,6 +74,14 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit code of the bytes in each range, equal for equal bytes."""
+    up, down = _powers_to(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
+    return scramble((total[end] - total[start]) * down[start])
+
+
 class Words(NamedTuple):
     """Words of a block: byte range and code of each; document i has the words
     ``of[i]`` to ``of[i + 1]``."""
@@ -98,10 +106,7 @@ def words(block: Block, lower: bool = True) -> Words:
     edge[block.bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    up, down = _powers_to(n + 1)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:n], out=total[1:])
-    code = scramble((total[end] - total[start]) * down[start])
+    code = range_codes(data, start, end)
     return Words(start, end, code, np.searchsorted(start, block.bounds))
 
 

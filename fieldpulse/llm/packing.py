@@ -14,52 +14,35 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldpulse.llm.blocks import Block, blocks, words
+from fieldpulse.llm.lexicon import Lexicon, gathered
 from fieldpulse.llm.tables import saved
 
 #: Windows that each task keeps open.
 OPEN = 16
-#: Words whose ids a worker remembers; then it starts anew.
-REMEMBERED = 500_000
 #: Left-over pieces that one task merges.
 MERGED = 50_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-class WordIds:
-    """Token ids of words by a tokenizer that never joins text across white space."""
+_lexicons: dict[int, Lexicon] = {}
 
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.clear()
 
-    def clear(self) -> None:
-        self.slot: dict[int, int] = {}
-        self.ends, self.ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
+def _lexicon(tokenizer: str) -> Lexicon:
+    """The worker's lexicon of words for a tokenizer."""
+    if (key := zlib.crc32(tokenizer.encode())) not in _lexicons:
+        model = Tokenizer.from_str(tokenizer)
+        _lexicons.clear()
+        _lexicons[key] = Lexicon(lambda found: (x.ids for x in model.encode_batch_fast([w.decode() for w in found], add_special_tokens=False)))
+    return _lexicons[key]
 
-    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a block's documents, one after another, and their bounds."""
-        found = words(block, lower=False)
-        codes, first, inverse = np.unique(found.code, return_index=True, return_inverse=True)
-        if len(self.slot) + len(codes) > REMEMBERED:
-            self.clear()
-        codes = codes.tolist()
-        new = [i for i, c in enumerate(codes) if c not in self.slot]
-        if new:
-            raw = block.data.tobytes()
-            texts = [raw[i:j].decode() for i, j in zip(found.start[first[new]].tolist(), found.end[first[new]].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self.slot.update(zip((codes[i] for i in new), range(len(self.slot), len(self.slot) + len(new))))
-            self.ends = [np.concatenate([*self.ends, self.ends[-1][-1] + np.cumsum([len(x) for x in ids])])]
-            self.ids = [np.concatenate([*self.ids, np.fromiter((y for x in ids for y in x), np.uint32)])]
-        ends, ids = self.ends[0], self.ids[0]
-        slot = np.fromiter((self.slot[c] for c in codes), np.int64, len(codes))[inverse]
-        size = ends[slot + 1] - ends[slot]
-        total = np.concatenate([[0], np.cumsum(size)])
-        return ids[np.repeat(ends[slot] - total[:-1], size) + np.arange(total[-1])], total[found.of]
 
-
-_word_ids: dict[int, WordIds] = {}
+def _ids(block: Block, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block's documents, one after another, and their bounds."""
+    found = words(block, lower=False)
+    slot = known.slots(block.data, found.start, found.end, found.code)
+    ids, total = gathered(known.ids, known.ends[slot], known.ends[slot + 1] - known.ends[slot])
+    return ids, total[found.of]
 
 
 class Packer:
@@ -147,15 +130,12 @@ def packed(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids.get(key := zlib.crc32(vocabulary.value.encode()))
-        if known is None:
-            _word_ids.clear()
-            known = _word_ids[key] = WordIds(vocabulary.value)
+        known = _lexicon(vocabulary.value)
         packer = Packer(length, merging=False)
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
             for block in blocks(batch.column("text")):
-                ids, bounds = known.of(block)
+                ids, bounds = _ids(block, known)
                 for i, name in enumerate(names[block.first:block.last]):
                     own = np.append(ids[bounds[i]:bounds[i + 1]], np.uint32(end_id))
                     packer.add(name, 0, own, len(own))
