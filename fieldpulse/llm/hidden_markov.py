@@ -168,6 +168,20 @@ def trained(encoded: DataFrame, frequency: np.ndarray) -> Model:
     return model
 
 
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """Up to ``COUNTED`` words and their counts, the most frequent first. A
+    histogram of counts sets the limit, so that tasks pass on no other words."""
+    size = F.floor(F.log("n") * 50).alias("size")
+    least, total = 1 << 62, 0
+    for row in sorted(counts.groupBy(size).agg(F.count("*").alias("k")).collect(), reverse=True):
+        total += row.k
+        if total > COUNTED:
+            break
+        least = row.size
+    top = counts.where(size >= least).toPandas().to_numpy(np.int64).reshape(-1, 2)
+    return top[np.lexsort((top[:, 0], -top[:, 1]))]
+
+
 def scored(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text by a model of those where ``held_out`` is false.
 
@@ -183,7 +197,7 @@ def scored(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_co
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == END_WORD).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     others = counts.where(F.col("word") != END_WORD)
-    top = others.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas().to_numpy(np.int64).reshape(-1, 2)
+    top = _most_frequent(others)
     in_class = np.ones(CLASSES)
     for row in others.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("k")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
         in_class[row.k] += row.n

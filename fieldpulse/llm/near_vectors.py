@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm.tables import components, in_cells, saved
 
-#: Reference points: so many vectors, the first by a hash.
+#: Reference points, chosen from four times as many vectors, the first by a hash.
 PIVOTS = 256
+#: Pivots with a larger cosine would split a group of near-duplicates between them.
+APART = 0.7
 #: Nearest pivots that describe a vector.
 NEAREST = 6
 #: Vectors of an inverted list that a task compares at a time.
@@ -106,9 +108,8 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         "node", F.when(usable(vector) & F.exists(vector, lambda x: x != 0), F.xxhash64("vector")))
     copies = saved(rows.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
     width = copies.agg(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()[0]
-    chosen = copies.orderBy(F.xxhash64("node"), "node").limit(PIVOTS).select("vector").toArrow()["vector"].combine_chunks()
-    pivots = unit_rows(matrix(chosen, width))
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    chosen = copies.orderBy(F.xxhash64("node"), "node").limit(4 * PIVOTS).select("vector").toArrow()["vector"].combine_chunks()
+    shared = vectors.sparkSession.sparkContext.broadcast(_pivots(unit_rows(matrix(chosen, width))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +136,15 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         F.coalesce("first", "id").alias("component_id")).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
 
 
+def _pivots(sample: np.ndarray) -> np.ndarray:
+    """Vectors of the sample that lie apart from each other."""
+    kept: list[int] = []
+    for i, near in enumerate(sample @ sample.T):
+        if len(kept) < PIVOTS and (near[kept] < APART).all():
+            kept.append(i)
+    return sample[kept]
+
+
 def unit_rows(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length one, without overflow of their squares."""
     rows = rows / np.abs(rows).max(axis=1, keepdims=True, initial=1e-300)

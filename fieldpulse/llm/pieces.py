@@ -261,6 +261,7 @@ def encoded(docs: DataFrame, model: str, text_column: str = "text") -> DataFrame
     has no ids. Other columns are kept; a column ids is replaced.
     """
     docs = docs.drop("ids")
+    columns = docs.columns
     pieces = docs.sparkSession.sparkContext.broadcast(tuple(read_pieces(model)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +273,7 @@ def encoded(docs: DataFrame, model: str, text_column: str = "text") -> DataFrame
             for block in blocks(batch.column("__text")):
                 ids, bounds = _encode(block, own, _lexicons[key])
                 rows = batch.slice(block.first, block.last - block.first)
-                yield pa.record_batch({c: rows.column(c) for c in docs.columns} | {
+                yield pa.record_batch({c: rows.column(c) for c in columns} | {
                     "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))})
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -285,6 +286,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
     texts = read_pieces(model).text
     shared = docs.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(texts), np.uint8), np.array([len(x) for x in texts])))
     docs = docs.drop("decoded")
+    columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, size = shared.value
@@ -298,7 +300,7 @@ def decoded(docs: DataFrame, model: str) -> DataFrame:
                 raw, bounds = raw.tobytes(), total[ends].tolist()
                 # The first space is the one that encoding put in front.
                 found = [raw[i:j].removeprefix(b" ").decode(errors="replace") for i, j in zip(bounds, bounds[1:])]
-                yield pa.record_batch({c: rows.column(c) for c in docs.columns} | {
+                yield pa.record_batch({c: rows.column(c) for c in columns} | {
                     "decoded": pa.array(found, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))})
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
