@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldpulse.config import CALIBRATION, KNOWN_TYPES, LOCAL_TZ, RANGES, SIGMA
 from fieldpulse.functions.rules import calibrated, out_of_range
 from fieldpulse.functions.timeparse import local_fields, parse_instant
+from fieldpulse.session import checkpoint_dir
 
 
 def calibrate(
@@ -62,11 +63,13 @@ def attach_per_type(
 ) -> DataFrame:
     """Left-join a small per-type table onto rows.
 
-    The per-type table is counted first (a cheap aggregate); within
+    The per-type table is computed once and counted; within
     ``max_rows`` it is broadcast, so the rows never move. Beyond that bound
     the join falls back to :func:`join_on_type`.
     """
-    if per_type.limit(max_rows + 1).count() <= max_rows:
+    checkpoint_dir(df.sparkSession)
+    per_type = per_type.checkpoint()
+    if per_type.count() <= max_rows:
         return df.join(F.broadcast(per_type), on=key, how="left")
     return join_on_type(df, per_type, key)
 

@@ -8,53 +8,48 @@ bounded model parameters (per reading type or per cluster) reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldpulse.config import KNOWN_TYPES, SERIES
+from fieldpulse.config import SERIES
+from fieldpulse.operators.enrich import attach_per_type
 
-# Observed days the forecast's trend is fitted on, and days its level averages.
-TREND_DAYS = 14
-LEVEL_DAYS = 7
+# Days after which an average counts half as much towards a forecast.
+HALF_LIFE = 5.0
 
 
-def forecast_next_day_avg(daily: DataFrame, trend_days: int = TREND_DAYS, level_days: int = LEVEL_DAYS) -> DataFrame:
-    """Forecast each series' next local-day average.
+def forecast_next_day_avg(daily: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
+    """Forecast each series' next local-day average from all its days.
 
-    The level is the mean of the last ``level_days`` observed daily averages;
-    the trend is the least-squares slope over the last ``trend_days``
-    observed days (0 with fewer than three days). The forecast extends the
-    level from the centre of its days to the day after the last one.
+    Level and trend come from a least-squares line through the daily averages,
+    whose weights halve every ``half_life`` days before the last one; the trend
+    is 0 with fewer than three days. The line extends from the weighted centre
+    of the days to the day after the last one.
     """
-    w = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-    recent = daily.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= max(trend_days, level_days))
-    x = F.unix_date("date").cast("double")
-    in_level = F.col("_k") <= level_days
-    in_trend = F.col("_k") <= trend_days
-    fit = recent.groupBy(*SERIES).agg(
-        F.max("date").alias("last_date"),
-        F.count_if(in_trend).alias("trend_points"),
-        F.avg(F.when(in_level, F.col("daily_avg"))).alias("level"),
-        F.avg(F.when(in_level, x)).alias("_xc"),
-        F.covar_pop(F.when(in_trend, x), F.when(in_trend, F.col("daily_avg"))).alias("_cxy"),
-        F.var_pop(F.when(in_trend, x)).alias("_vx"),
-    )
-    slope = F.when((F.col("trend_points") >= 3) & (F.col("_vx") > 0), F.col("_cxy") / F.col("_vx")).otherwise(0.0)
-    nxt = F.date_add("last_date", 1)
+    last = daily.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
+    d = daily.join(last, list(SERIES)).withColumns({
+        "_y": F.col("daily_avg"), "_x": -F.datediff("last_date", "date").cast("double"),
+        "_w": F.pow(F.lit(0.5), F.datediff("last_date", "date") / half_life)})
+    total = lambda c: F.sum(F.col("_w") * c)
+    x, y = F.col("_x"), F.col("_y")
+    fit = d.groupBy(*SERIES, "last_date").agg(
+        F.count("_y").alias("days_used"), (total(y) / F.sum("_w")).alias("level"), (total(x) / F.sum("_w")).alias("_xc"),
+        (total(x * x) / F.sum("_w")).alias("_xx"), (total(x * y) / F.sum("_w")).alias("_xy"))
+    spread = F.col("_xx") - F.col("_xc") * F.col("_xc")
+    slope = F.when((F.col("days_used") >= 3) & (spread > 0), (F.col("_xy") - F.col("_xc") * F.col("level")) / spread).otherwise(0.0)
     return fit.select(
         *SERIES,
         "last_date",
-        nxt.alias("forecast_date"),
+        F.date_add("last_date", 1).alias("forecast_date"),
         "level",
         slope.alias("trend_per_day"),
-        (F.col("level") + slope * (F.unix_date(nxt).cast("double") - F.col("_xc"))).alias("forecast"),
-        F.col("trend_points").alias("days_used"),
+        (F.col("level") + slope * (1 - F.col("_xc"))).alias("forecast"),
+        "days_used",
     )
 
 
@@ -114,59 +109,42 @@ def _anomaly_features(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_anomaly_model(enriched: DataFrame, types: Sequence[str] = KNOWN_TYPES) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per known type, the mean vector and inverse covariance of (value,
-    time of day as a circle, battery level), from Spark aggregates.
+def fit_anomaly_model(enriched: DataFrame) -> DataFrame:
+    """Per reading type, the mean vector and inverse covariance of (value,
+    time of day as a circle, battery level), as columns mean and inverse.
 
     The model is fitted on inliers (in range, within three standard
     deviations) so that device error codes do not inflate the covariance
     they are meant to stand out from.
     """
-    d = _anomaly_features(enriched).where(F.col("reading_type").isin(list(types)))
+    d = _anomaly_features(enriched)
     if "anomalous_reading" in d.columns:
         d = d.where(~F.col("anomalous_reading"))
     if "zscore" in d.columns:
         d = d.where(F.abs(F.col("zscore")) <= 3)
-    d = d.dropna(subset=list(ANOMALY_FEATURES))
     feats = list(ANOMALY_FEATURES)
-    aggs = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(feats)]
-    for i in range(len(feats)):
-        for j in range(i, len(feats)):
-            aggs.append(F.covar_pop(feats[i], feats[j]).alias(f"c_{i}_{j}"))
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    model = {}
-    for r in d.groupBy("reading_type").agg(*aggs).collect():
-        if r["n"] < len(feats) + 1:
-            continue
-        mean = np.array([r[f"m_{i}"] for i in range(len(feats))], dtype=float)
-        cov = np.zeros((len(feats), len(feats)))
-        for i in range(len(feats)):
-            for j in range(i, len(feats)):
-                cov[i, j] = cov[j, i] = r[f"c_{i}_{j}"]
-        cov += np.eye(len(feats)) * 1e-9 * max(1.0, float(np.trace(cov)))
-        model[r["reading_type"]] = (mean, np.linalg.pinv(cov))
-    return model
-
-
-def anomaly_model_scores(enriched: DataFrame, model: dict | None = None) -> DataFrame:
+    moments = d.dropna(subset=feats).groupBy("reading_type").agg(
+        F.array(*(F.avg(f) for f in feats)).alias("mean"), F.array(*(F.covar_pop(f, g) for f in feats for g in feats)).alias("covariance"))
+
+    def invert(batches):
+        for pdf in batches:
+            n = len(feats)
+            covariance = [np.asarray(c, float).reshape(n, n) for c in pdf.pop("covariance")]
+            pdf["inverse"] = [np.linalg.pinv(c + np.eye(n) * 1e-9 * max(1.0, np.trace(c))).ravel() for c in covariance]
+            yield pdf
+
+    return moments.mapInPandas(invert, "reading_type string, mean array<double>, inverse array<double>")
+
+
+def anomaly_model_scores(enriched: DataFrame, model: DataFrame | None = None) -> DataFrame:
     """Mahalanobis distance of each reading from its type's learned model.
 
-    The per-type coefficients form a table with one row per known type (a
-    bound fixed by the rule table), broadcast to the rows; the distance is a
-    JVM-side expression. Types without a model, or rows missing a feature,
-    score null.
+    Rows that miss a feature, or whose type has no complete inlier, score null.
     """
     model = fit_anomaly_model(enriched) if model is None else model
     n = len(ANOMALY_FEATURES)
-    rows = [
-        (name, *[float(m) for m in mean], *[float(inv[i, j]) for i in range(n) for j in range(n)])
-        for name, (mean, inv) in model.items()
-    ]
-    names = ["reading_type"] + [f"_mu{i}" for i in range(n)] + [f"_p{i}{j}" for i in range(n) for j in range(n)]
-    schema = "reading_type string, " + ", ".join(f"{c} double" for c in names[1:])
-    coef = enriched.sparkSession.createDataFrame(rows, schema)
-    d = _anomaly_features(enriched).join(F.broadcast(coef), "reading_type", "left")
-    dev = [F.col(f) - F.col(f"_mu{i}") for i, f in enumerate(ANOMALY_FEATURES)]
-    quad = sum(dev[i] * dev[j] * F.col(f"_p{i}{j}") for i in range(n) for j in range(n))
-    out = d.withColumn("anomaly_score", F.sqrt(F.greatest(quad, F.lit(0.0))))
+    d = attach_per_type(_anomaly_features(enriched), model)
+    dev = [F.col(f) - F.col("mean")[i] for i, f in enumerate(ANOMALY_FEATURES)]
+    quad = sum(dev[i] * dev[j] * F.col("inverse")[i * n + j] for i in range(n) for j in range(n))
+    out = d.withColumn("anomaly_score", F.sqrt(F.when(quad.isNotNull(), F.greatest(quad, F.lit(0.0)))))
     return out.select(*enriched.columns, "anomaly_score")

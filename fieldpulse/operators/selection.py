@@ -1,13 +1,9 @@
 """Exact grouped medians without holding a group in one task.
 
-The value at a given rank is found by narrowing a candidate range: each pass
-counts the group's candidates in equal-width bins between the current bounds
-(an aggregate that combines map-side), keeps the bin holding the target rank,
-and takes that bin's own smallest and largest values as the new bounds. Bins
-are monotone in the value, so the rank within the kept bin is the rank minus
-the counts of the bins before it. Once a range holds few enough values they
-are sorted exactly; a range whose bounds meet holds only that value. Memory
-per task stays bounded however large one group is.
+Equal values are counted first. The counts are range-partitioned by group and
+value, so a large group spreads over many partitions in order; the counts of
+whole partitions before a value, and of values before it in its own, give its
+ranks.
 """
 
 from __future__ import annotations
@@ -19,85 +15,26 @@ from pyspark.sql import functions as F
 
 from fieldpulse.session import checkpoint_dir
 
-BINS = 4096
-SORT_LIMIT = 10_000
-MAX_PASSES = 16
 
-
-def grouped_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str = "median",
-    bins: int = BINS,
-    sort_limit: int = SORT_LIMIT,
-) -> DataFrame:
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group of non-null ``keys`` (the mean of
     the two middle values for an even count). Null values are ignored."""
     keys = list(keys)
     checkpoint_dir(df.sparkSession)
-    # Every pass reads the candidates again; materialise the narrow
-    # (keys, value) projection once so the input plan is not re-run.
-    d = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).checkpoint(eager=True)
-    stats = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    ranks = F.array(
-        F.struct(F.lit(1).alias("_t"), F.floor((F.col("_n") + 1) / 2).cast("long").alias("_r")),
-        F.struct(F.lit(2).alias("_t"), (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_r")),
-    )
-    state = stats.select(*keys, "_lo", "_hi", F.col("_n").alias("_c"), F.explode(ranks).alias("_x")).select(
-        *keys,
-        "_x._t",
-        "_x._r",
-        "_lo",
-        "_hi",
-        "_c",
-        (F.col("_lo") == F.col("_hi")).alias("_done"),
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_val"),
-    ).checkpoint(eager=True)
-    cols = state.columns
-    for _ in range(MAX_PASSES):
-        active = state.where(~F.col("_done"))
-        if active.limit(1).count() == 0:
-            break
-        cand = d.join(active.select(*keys, "_t", "_r", "_lo", "_hi", "_c"), keys).where(
-            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-        )
-        fine = cand.where(F.col("_c") <= sort_limit)
-        sorted_ = fine.groupBy(*keys, "_t", "_r", "_lo", "_hi", "_c").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-        finished = sorted_.select(
-            *keys, "_t", "_r", "_lo", "_hi", "_c", F.lit(True).alias("_done"),
-            F.element_at("_s", F.col("_r").cast("int")).alias("_val"),
-        )
-        coarse = cand.where(F.col("_c") > sort_limit)
-        width = F.col("_hi") - F.col("_lo")
-        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(bins)), F.lit(bins - 1))
-        per_bin = coarse.groupBy(*keys, "_t", "_r", b.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_bc"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-        )
-        before = Window.partitionBy(*keys, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        per_bin = per_bin.withColumn("_before", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-        picked = per_bin.where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_before") + F.col("_bc")))
-        narrowed = picked.select(
-            *keys,
-            "_t",
-            (F.col("_r") - F.col("_before")).alias("_r"),
-            F.col("_bmin").alias("_lo"),
-            F.col("_bmax").alias("_hi"),
-            F.col("_bc").alias("_c"),
-            (F.col("_bmin") == F.col("_bmax")).alias("_done"),
-            F.when(F.col("_bmin") == F.col("_bmax"), F.col("_bmin")).alias("_val"),
-        )
-        state = (
-            state.where(F.col("_done"))
-            .select(*cols)
-            .unionByName(finished.select(*cols))
-            .unionByName(narrowed.select(*cols))
-            .checkpoint(eager=True)
-        )
-    picks = state.groupBy(*keys).agg(
-        F.max(F.when(F.col("_t") == 1, F.col("_val"))).alias("_m1"),
-        F.max(F.when(F.col("_t") == 2, F.col("_val"))).alias("_m2"),
+    counts = df.select(*keys, F.col(value).alias("_v")).dropna(subset=keys).where("_v is not null").groupBy(
+        *keys, "_v").agg(F.count("*").alias("_c"))
+    # The partition number is kept with the rows, so both uses below see the same one.
+    spread = counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    group, earlier = Window.partitionBy(*keys), Window.unboundedPreceding
+    parts = spread.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in")).withColumns({
+        "_before": F.coalesce(F.sum("_in").over(group.orderBy("_part").rowsBetween(earlier, -1)), F.lit(0)),
+        "_n": F.sum("_in").over(group),
+    })
+    within = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(earlier, 0)
+    ranked = spread.join(parts, [*keys, "_part"]).withColumn("_last", F.col("_before") + F.sum("_c").over(within))
+    middle = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_last") * 2 >= F.col("_n"), F.col("_v"))).alias("_low"),
+        F.min(F.when(F.col("_last") * 2 > F.col("_n"), F.col("_v"))).alias("_high"),
     )
-    return picks.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
+    mean = F.col("_low") / 2 + F.col("_high") / 2
+    return middle.select(*keys, F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(mean).alias(out))

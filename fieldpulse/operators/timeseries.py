@@ -7,7 +7,7 @@ raw readings, so a hot sensor costs at most one row per hour of its span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.config import ROLLING_DAYS, SERIES
@@ -183,12 +183,17 @@ def missing_hours_list(df: DataFrame) -> DataFrame:
     gaps, so no calendar of observed hours is built and shuffled.
     """
     gaps = _gaps_between_observed(df)
-    return gaps.select(
-        *SERIES,
-        F.explode(
-            F.sequence(F.col("_prev") + one_hour(), F.col("hour_utc") - one_hour(), one_hour())
-        ).alias("hour_utc"),
-    )
+    return _each_hour(gaps, F.col("_prev") + one_hour(), F.col("hour_utc") - one_hour())
+
+
+def _each_hour(df: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Every hour from ``first`` to ``last`` per series; days come first, so that
+    no array is longer than a span has days."""
+    day = F.expr("INTERVAL 1 DAY")
+    days = df.select(*SERIES, first.alias("_first"), last.alias("_last")).withColumn(
+        "_day", F.explode(F.sequence(F.date_trunc("DAY", "_first"), F.date_trunc("DAY", "_last"), day)))
+    hours = F.sequence(F.greatest("_first", "_day"), F.least(F.col("_last"), F.col("_day") + day - one_hour()), one_hour())
+    return days.select(*SERIES, F.explode(hours).alias("hour_utc"))
 
 
 def series_hour_bounds(df: DataFrame) -> DataFrame:
@@ -200,9 +205,7 @@ def series_hour_bounds(df: DataFrame) -> DataFrame:
 
 def hourly_spine(bounds: DataFrame) -> DataFrame:
     """Every UTC hour from min_h to max_h inclusive, per series."""
-    return bounds.select(
-        *SERIES, F.explode(F.sequence("min_h", "max_h", one_hour())).alias("hour_utc")
-    )
+    return _each_hour(bounds, F.col("min_h"), F.col("max_h"))
 
 
 def hourly_coverage(df: DataFrame) -> DataFrame:

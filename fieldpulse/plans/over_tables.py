@@ -61,6 +61,12 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return clean_readings(readings(spark, folder))
 
 
+def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows, computed once for plans that read them several times."""
+    checkpoint_dir(spark)
+    return cleaned(spark, folder).checkpoint()
+
+
 def calibrated_clean(spark: SparkSession, folder: str) -> DataFrame:
     return calibrate(cleaned(spark, folder))
 
@@ -72,7 +78,7 @@ def flagged_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned, enriched rows without the battery fill (which no average uses)."""
-    return with_instant(enrich_rows(cleaned(spark, folder)))
+    return with_instant(enrich_rows(cleaned_once(spark, folder)))
 
 
 # ---- ingest and landing area ------------------------------------------------
@@ -109,7 +115,10 @@ def unprocessed_files(spark, folder):
 def commit_file_ledger(spark, folder):
     a, led = area(spark, folder), ledger(spark, folder)
     accepted = landing.file_audit(a, led).where(F.col("accepted"))
-    return landing.ledger_after_run(led, accepted)
+    path = work_dir(spark, "ledger")
+    after = landing.ledger_after_run(led, accepted)
+    after.coalesce(1).write.parquet(path)
+    return spark.read.schema(after.schema).parquet(path)
 
 
 def file_null_stats(spark, folder):
@@ -199,19 +208,19 @@ def flag_range_anomaly(spark, folder):
 
 
 def zscore_by_type(spark, folder):
-    return score_and_clip(calibrated_clean(spark, folder)).select(
+    return score_and_clip(calibrate(cleaned_once(spark, folder))).select(
         "source_file", "file_row", "reading_type", "value_calibrated", "zscore"
     )
 
 
 def clip_outliers(spark, folder):
-    return score_and_clip(calibrated_clean(spark, folder)).select(
+    return score_and_clip(calibrate(cleaned_once(spark, folder))).select(
         "source_file", "file_row", "reading_type", "value_calibrated", "value_corrected"
     )
 
 
 def flag_zscore_outlier(spark, folder):
-    return _flag_zscore_outlier(score_and_clip(calibrated_clean(spark, folder))).select(
+    return _flag_zscore_outlier(score_and_clip(calibrate(cleaned_once(spark, folder)))).select(
         "source_file", "file_row", "reading_type", "zscore", "is_outlier"
     )
 

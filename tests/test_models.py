@@ -18,10 +18,9 @@ def test_forecast_matches_brute_force(spark, data_dir):
         g = g.sort_values("date", ascending=False)
         x = np.array([d.toordinal() for d in g["date"]], dtype=float)
         y = g["daily_avg"].to_numpy()
-        lvl_x, lvl_y = x[:7], y[:7]
-        tx, ty = x[:14], y[:14]
-        slope = float(np.polyfit(tx, ty, 1)[0]) if len(tx) >= 3 and np.ptp(tx) > 0 else 0.0
-        want = lvl_y.mean() + slope * (x[0] + 1 - lvl_x.mean())
+        w = 0.5 ** ((x[0] - x) / models.HALF_LIFE)
+        slope = float(np.polyfit(x - x[0], y, 1, w=np.sqrt(w))[0]) if len(x) >= 3 else 0.0
+        want = np.average(y, weights=w) + slope * (x[0] + 1 - np.average(x, weights=w))
         row = got[(got.sensor_id == sensor) & (got.reading_type == rtype)].iloc[0]
         assert math.isclose(row.forecast, want, rel_tol=1e-6, abs_tol=1e-6)
         checked += 1
