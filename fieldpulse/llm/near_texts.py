@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import blocks, scramble, shingles, words
-from fieldpulse.llm.tables import components, in_cells, repeated_keys, saved, small
+from fieldpulse.llm.tables import components, in_cells, saved, small, with_repeated_keys
 
 #: Each size band reaches from one size to this many times it.
 BAND = 1.5
@@ -45,6 +45,16 @@ def _segments(grams: np.ndarray, count: int) -> np.ndarray:
     return sketch
 
 
+def _segment_codes(grams: np.ndarray, count: int) -> np.ndarray:
+    """Codes of ``count`` segments with a million parity bits each: the codes of
+    the bits that are set, all combined. ``grams`` are sorted."""
+    codes = np.zeros(count, np.uint64)
+    place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    codes[place[first]] = np.bitwise_xor.reduceat(scramble((grams & np.uint64(0xFFFFF)) + np.uint64(1)), first)
+    return codes
+
+
 def _keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """A key for each segment in the text's own band and in those bands above
     that hold partners within the allowed difference."""
@@ -54,7 +64,7 @@ def _keys(grams: np.ndarray, percent: int) -> np.ndarray:
     while band == own or n * 100 >= percent * int(BAND**band):
         count = _allowed(2 * int(BAND ** (band + 1)) + 2, percent) + 1
         label = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-        keys.append(scramble(scramble(label) ^ _segments(grams, count)))
+        keys.append(scramble(scramble(label) ^ _segment_codes(grams, count)))
         band += 1
     return np.unique(np.concatenate(keys))
 
@@ -66,8 +76,8 @@ def _set_code(grams: np.ndarray) -> int:
 
 
 def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For rows of id, text and row_code: id, row_code, n (distinct n-grams), node (a code
-    of the n-gram set, null without n-grams), keys and fold."""
+    """For rows of id, text and row_code: id, row_code, n (distinct n-grams), node
+    (a code of the n-gram set, null without n-grams), keys, their number, and fold."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,11 +96,11 @@ def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "id": rows.column("id"), "row_code": rows.column("row_code"), "n": pa.array(n, pa.int64()),
                     "node": pa.array(node, pa.int64()),
                     "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
-                    "fold": pa.array(fold, pa.binary()),
+                    "n_keys": np.diff(ends), "fold": pa.array(fold, pa.binary()),
                 })
 
     return docs.mapInArrow(
-        sketch, "id long, row_code long, n long, node long, keys array<long>, fold binary")
+        sketch, "id long, row_code long, n long, node long, keys array<long>, n_keys long, fold binary")
 
 
 def _close(rows: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,12 +197,15 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).withColumn(
         "row_code", F.xxhash64("id", "text"))
-    rows = saved(sketched(texts, size, percent))
+    # Keys take more room than texts, so they are worked out again where they are read.
+    keyed = sketched(texts, size, percent)
+    rows = saved(keyed.drop("keys"))
     filled = rows.where("node is not null")
-    shared = repeated_keys(rows, "keys").select("key", F.ceil(F.col("n") / GROUP).cast("int").alias("parts"))
+    total = rows.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
     sketches = filled.groupBy("node").agg(F.first("n").alias("n"), F.first("fold").alias("fold"), F.min("row_code").alias("row_code"))
     members = (
-        filled.select("node", F.explode("keys").alias("key")).join(shared, "key").distinct()
+        with_repeated_keys(keyed.select("node", "keys"), "keys", total)
+        .groupBy("key", "node").agg(F.ceil(F.max("n") / GROUP).cast("int").alias("parts"))
         .join(sketches.drop("row_code"), "node").withColumnRenamed("key", "group")
     )
     # Groups that sketches allow hold every true group whole; n-gram sets then decide within each.

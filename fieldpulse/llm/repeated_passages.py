@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import Block, blocks, scramble
 from fieldpulse.llm.suffixes import suffix_order
-from fieldpulse.llm.tables import attached, repeated_keys, saved, small
+from fieldpulse.llm.tables import attached, saved, small, with_repeated_keys
 
 #: Bytes whose hash makes a position a cut point or not.
 GRAM = 16
@@ -129,9 +129,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     covered by ``length`` bytes that also start elsewhere, for rows that have any."""
     core = length - (length - GRAM) // 3
     rows = saved(texts.mapInArrow(lambda b: _rows_with_cuts(b, length, False), "row_code long, cores array<long>"))
-    shared = repeated_keys(rows, "cores").select(F.col("key").alias("core"))
-    wanted = saved(rows.select("row_code", F.explode("cores").alias("core")).join(shared, "core")
-                   .groupBy("row_code").agg(F.collect_set("core").alias("wanted")))
+    total = rows.agg(F.coalesce(F.sum(F.size("cores")), F.lit(0))).first()[0]
+    wanted = saved(with_repeated_keys(rows, "cores", total).groupBy("row_code").agg(F.collect_set("key").alias("wanted")))
     chosen = texts.join(small(wanted.select("row_code")), "row_code", "left_semi")
     cut = saved(chosen.join(wanted, "row_code").select("row_code", "text", "wanted").mapInArrow(
         lambda b: _rows_with_cuts(b, length, True),

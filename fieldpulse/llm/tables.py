@@ -38,19 +38,22 @@ def attached(df: DataFrame, extra: DataFrame, key: str) -> DataFrame:
     return with_extra.unionByName(df.join(keys, key, "left_anti"), allowMissingColumns=True)
 
 
-def repeated_keys(df: DataFrame, column: str) -> DataFrame:
-    """Keys in at least two rows' arrays of 64-bit keys: columns key and n.
-
-    Every batch first counts its own keys, so a key of very many rows reaches
-    its task once a batch. ``df`` must be saved; a row holds a key at most once.
+def with_repeated_keys(df: DataFrame, column: str, total: int) -> DataFrame:
+    """A row for each 64-bit key of array ``column`` that occurs at least twice:
+    the other columns, key, and n, how often it occurs or a little more.
+
+    ``total`` is the number of keys in all rows. They are first counted by 32 of
+    their bits in each of many parts, so now and then a key that occurs once
+    stays; n is never too small. Every batch counts its own keys before, so that
+    a key of very many rows reaches its task once a batch. ``df`` is read twice.
     """
-    total = df.agg(F.sum(F.size(column))).first()[0] or 0
     tasks = max(1, total // KEYS_PER_TASK, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = np.unique(batch.column(0).flatten().to_numpy(zero_copy_only=False), return_counts=True)
             part = (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(4 * tasks)
+            keys = keys.astype(np.uint32)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(4 * tasks + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts))
@@ -62,20 +65,23 @@ def repeated_keys(df: DataFrame, column: str) -> DataFrame:
             })
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = [], []
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
-            keys += [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
-            n += [np.frombuffer(x, np.int32) for x in batch.column(2).to_pylist()]
-        if keys:
-            keys, n = np.concatenate(keys), np.concatenate(n)
+            for part, keys, n in zip(*(batch.column(c).to_pylist() for c in ("part", "keys", "n"))):
+                held.setdefault(part, []).append((np.frombuffer(keys, np.uint32), np.frombuffer(n, np.int32)))
+        for part, found in held.items():
+            keys, n = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(keys)
             keys, n = keys[order], n[order]
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             n = np.add.reduceat(n, first, dtype=np.int64)
-            yield pa.record_batch({"key": keys[first][n > 1], "n": n[n > 1]})
+            yield pa.record_batch({"code": (part << 32) + keys[first][n > 1].astype(np.int64), "n": n[n > 1]})
 
-    counted = df.select(column).mapInArrow(count, "part int, keys binary, n binary")
-    return counted.repartition(tasks, "part").mapInArrow(merge, "key long, n long")
+    counted = df.select(column).mapInArrow(count, "part int, keys binary, n binary").repartition(tasks, "part").mapInArrow(
+        merge, "code long, n long")
+    part = F.pmod(F.shiftrightunsigned("key", 20), F.lit(4 * tasks))
+    code = F.shiftleft(part, 32) + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
+    return df.withColumn("key", F.explode(column)).drop(column).join(counted, code == F.col("code")).drop("code")
 
 
 def in_cells(df: DataFrame) -> DataFrame:
