@@ -1,6 +1,6 @@
 """Text columns as byte arrays, with words and their 64-bit codes found by numpy.
 
-Tasks see whole texts in blocks of about two megabytes, so the memory of a task
+Tasks see whole texts in blocks of about a megabyte, so the memory of a task
 is set by the block, or by one document where that is longer.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: The white space that separates words: space and the characters 9 to 13.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

@@ -7,10 +7,14 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 
+#: New strings that are encoded together.
+AT_A_TIME = 20_000
+
+
 class Lexicon:
     """Remembers the ids of up to ``size`` strings by their codes, then starts anew."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], size: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], size: int = 300_000) -> None:
         self.encode, self.size = encode, size
         self.clear()
 
@@ -27,7 +31,10 @@ class Lexicon:
         new = [i for i, c in enumerate(codes) if c not in self.slot]
         if new:
             raw = data.tobytes()
-            ids = list(self.encode([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())]))
+            ids: list[list[int]] = []
+            for at in range(0, len(new), AT_A_TIME):
+                some = first[new[at:at + AT_A_TIME]]
+                ids += self.encode([raw[i:j] for i, j in zip(start[some].tolist(), end[some].tolist())])
             self.slot.update(zip((codes[i] for i in new), range(len(self.slot), len(self.slot) + len(new))))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
             self.ids = np.concatenate([self.ids, np.fromiter((y for x in ids for y in x), np.uint32)])

@@ -57,14 +57,22 @@ def _segment_codes(grams: np.ndarray, count: int) -> np.ndarray:
 
 def _keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """A key for each segment in the text's own band and in those bands above
-    that hold partners within the allowed difference."""
+    that hold partners within the allowed difference.
+
+    A layout has some spare segments, in which linked texts agree too. Where a
+    text has no more empty segments than that, one that agrees is not empty, and
+    the empty ones, which unrelated texts share, give no keys.
+    """
     n = len(grams)
     band = own = int(np.log(n) / np.log(BAND) + 1e-9)
     keys = []
     while band == own or n * 100 >= percent * int(BAND**band):
-        count = _allowed(2 * int(BAND ** (band + 1)) + 2, percent) + 1
-        label = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-        keys.append(scramble(scramble(label) ^ _segment_codes(grams, count)))
+        different = _allowed(2 * int(BAND ** (band + 1)) + 2, percent)
+        spare = different // 20 + 2
+        codes = _segment_codes(grams, different + 1 + spare)
+        label = np.arange(len(codes), dtype=np.uint64) + np.uint64(band << 40)
+        some = codes != 0 if np.count_nonzero(codes == 0) <= spare else slice(None)
+        keys.append(scramble(scramble(label) ^ codes)[some])
         band += 1
     return np.unique(np.concatenate(keys))
 
@@ -198,11 +206,11 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).withColumn(
         "row_code", F.xxhash64("id", "text"))
     # Keys take more room than texts, so they are worked out again where they are read.
-    keyed = sketched(texts, size, percent)
-    rows = saved(keyed.drop("keys"))
+    rows = saved(sketched(texts, size, percent).drop("keys"))
     filled = rows.where("node is not null")
     total = rows.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
-    sketches = filled.groupBy("node").agg(F.first("n").alias("n"), F.first("fold").alias("fold"), F.min("row_code").alias("row_code"))
+    sketches = saved(filled.groupBy("node").agg(F.first("n").alias("n"), F.first("fold").alias("fold"), F.min("row_code").alias("row_code")))
+    keyed = sketched(texts.join(small(sketches.select("row_code")), "row_code", "left_semi").select("id", "text", "row_code"), size, percent)
     members = (
         with_repeated_keys(keyed.select("node", "keys"), "keys", total)
         .groupBy("key", "node").agg(F.ceil(F.max("n") / GROUP).cast("int").alias("parts"))
