@@ -440,3 +440,11 @@ def anomaly_model_scores(spark, folder):
         "source_file", "file_row", "sensor_id", "reading_type", "value_calibrated", "timestamp_ist",
         "battery_level", "anomalous_reading", "anomaly_score",
     )
+
+
+def sensor_fleet_coverage(spark, folder):
+    """Share of the fleet that reports each type, hour by hour."""
+    from fieldpulse.operators.fleet import sensor_fleet_coverage as coverage
+
+    file_date = F.try_to_date(F.regexp_extract("file_name", r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return coverage(with_instant(readings(spark, folder)), area(spark, folder).files, file_date)
