@@ -1,9 +1,9 @@
 """Sequence patterns within a series: spikes and stuck values.
 
 Both need the previous reading of the same series in time order. The order
-is (instant, source_file, file_row) and the scan is bucketed by UTC day (see
-:mod:`fieldpulse.operators.ordered`), so a hot sensor is spread over many
-tasks.
+is (instant, source_file, file_row) and the scan is bucketed by ranges of it
+(see :mod:`fieldpulse.operators.ordered`), so a hot sensor is spread over many
+tasks, even within one day.
 """
 
 from __future__ import annotations
@@ -12,24 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.config import SERIES
-from fieldpulse.operators.ordered import forward_fill, previous_values
+from fieldpulse.operators.ordered import forward_fill, in_ranges, previous_values
 from fieldpulse.operators.selection import grouped_median
-from fieldpulse.session import checkpoint_dir
 
 TIME_ORDER = ("ts_utc", "source_file", "file_row")
 
 
-def _day_bucket():
-    return [F.date_trunc("DAY", F.col("ts_utc"))]
+RANGE = "_range"
+
+
+def _in_time_order(df: DataFrame) -> DataFrame:
+    """Readings with a known time, in ranges of series and time."""
+    return in_ranges(df.where(F.col("ts_utc").isNotNull()), [*SERIES, *TIME_ORDER], RANGE)
 
 
 def spike_detection(df: DataFrame, factor: float = 5.0, value: str = "value_calibrated") -> DataFrame:
     """Readings whose step from the previous reading of the series exceeds
     ``factor`` times the series' median absolute step (series with a
     positive median only)."""
-    checkpoint_dir(df.sparkSession)
-    d = df.where(F.col("ts_utc").isNotNull())
-    d = previous_values(d, [value], order=TIME_ORDER, buckets=_day_bucket(), part=SERIES)
+    d = _in_time_order(df.select(*SERIES, *TIME_ORDER, value))
+    d = previous_values(d, [value], order=TIME_ORDER, buckets=[F.col(RANGE)], part=SERIES)
     d = d.withColumn("step", F.abs(F.col(value) - F.col(f"prev_{value}")))
     d = d.select("source_file", "file_row", *SERIES, "ts_utc", "step").checkpoint(eager=True)
     scale = grouped_median(d, list(SERIES), "step", out="scale").where(F.col("scale") > 0)
@@ -43,11 +45,11 @@ def spike_detection(df: DataFrame, factor: float = 5.0, value: str = "value_cali
 def stuck_value_runs(df: DataFrame, min_rows: int = 24, value: str = "value") -> DataFrame:
     """Maximal runs of consecutive readings of a series with exactly the same
     value, at least ``min_rows`` long."""
-    d = df.where(F.col("ts_utc").isNotNull())
-    d = previous_values(d, [value], order=TIME_ORDER, buckets=_day_bucket(), part=SERIES)
+    d = _in_time_order(df.select(*SERIES, *TIME_ORDER, value))
+    d = previous_values(d, [value], order=TIME_ORDER, buckets=[F.col(RANGE)], part=SERIES)
     starts = F.col(f"prev_{value}").isNull() | (F.col(value) != F.col(f"prev_{value}"))
     d = d.withColumn("_run", F.when(starts, F.struct(*[F.col(c) for c in TIME_ORDER])))
-    d = forward_fill(d, "_run", order=TIME_ORDER, buckets=_day_bucket(), part=SERIES, backward=False)
+    d = forward_fill(d, "_run", order=TIME_ORDER, buckets=[F.col(RANGE)], part=SERIES, backward=False)
     runs = d.groupBy(*SERIES, "_run").agg(
         F.min("ts_utc").alias("run_start"),
         F.max("ts_utc").alias("run_end"),

@@ -5,7 +5,8 @@
 
 RAW is a directory of landed Parquet files, or, with ``--tables``, a folder
 holding the ``landing_files`` and ``readings`` tables. The ledger defaults to
-``<processed_dir>/_ledger``. Prints the stored row count.
+``<processed_dir>/_ledger``. Prints the numbers of stored rows and accepted
+files, and each new file that failed with its reason.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from fieldpulse.plans.batch import run_batch
 from fieldpulse.session import use_utc
 from fieldpulse.sources.directory import catalog_directory
 from fieldpulse.sources.landing import landing_from_tables
+from fieldpulse.sources.ledger import read_ledger
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -33,11 +35,16 @@ def parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> int:
     args = parse_args(argv)
     spark = use_utc(SparkSession.builder.appName("fieldpulse-batch").getOrCreate())
-    area = landing_from_tables(spark, args.raw_dir) if args.tables else catalog_directory(spark, args.raw_dir)
     ledger = args.ledger_path or f"{args.processed_dir.rstrip('/')}/_ledger"
+    if args.tables:
+        area = landing_from_tables(spark, args.raw_dir)
+    else:
+        area = catalog_directory(spark, args.raw_dir, read_ledger(spark, ledger))
     result = run_batch(spark, area, ledger, args.processed_dir, args.report_path)
     print(f"Processed rows: {result.rows_stored}")
     print(f"Files accepted: {result.files_accepted}")
+    for name, reason in result.failed.orderBy("file_name").toLocalIterator():
+        print(f"Failed: {name} ({reason})")
     print(f"Report: {args.report_path}")
     return 0
 

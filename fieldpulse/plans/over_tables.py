@@ -113,10 +113,12 @@ def unprocessed_files(spark, folder):
 
 
 def commit_file_ledger(spark, folder):
+    """Store the rows of accepted new files, then the ledger that names them; returns that ledger."""
     a, led = area(spark, folder), ledger(spark, folder)
-    accepted = landing.file_audit(a, led).where(F.col("accepted"))
+    audit = landing.file_audit(a, led).checkpoint()
+    landing.accepted_rows(a, audit).write.parquet(work_dir(spark, "accepted"))
     path = work_dir(spark, "ledger")
-    after = landing.ledger_after_run(led, accepted)
+    after = landing.ledger_after_run(led, audit.where(F.col("accepted")))
     after.coalesce(1).write.parquet(path)
     return spark.read.schema(after.schema).parquet(path)
 

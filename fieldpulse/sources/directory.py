@@ -1,9 +1,9 @@
 """Catalogue a directory of landed Parquet files as a landing area.
 
 The listing comes from Spark's binary-file source without reading contents;
-footers are read on the executors (pyarrow, one file per row, inside
-``mapInPandas``), so the driver only ever holds file names grouped by their
-physical schema. Rows are then scanned once per distinct schema, with column
+names that the ledger holds are skipped before any file is opened. Footers of
+the others are read once, on the executors (pyarrow, one file per row, inside
+``mapInPandas``). Rows are then scanned once per distinct schema, with column
 names resolved case-insensitively, numbers cast to double and native
 timestamps rendered as text, and tagged with the file's base name and each
 row's position in it.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldpulse.config import LANDING_SCHEMA, RAW_SCHEMA
+from fieldpulse.session import checkpoint_dir
 from fieldpulse.sources.landing import LandingArea
 
 # The gateway id is part of a landed file's name: <day>_<gateway>.parquet.
@@ -56,21 +57,23 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "row_count": counts, "columns": columns})
 
 
-def list_landing_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every file in ``raw_dir`` (not recursive) with its footer, as a
-    landing listing plus the ``path`` column."""
+def list_landing_directory(spark: SparkSession, raw_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Every file in ``raw_dir`` (not recursive) whose name is not in
+    ``ledger``, with its footer, as a landing listing plus the ``path`` column."""
+    name = F.element_at(F.split("path", "/"), -1)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "false")
         .load(raw_dir)
-        .select("path", "modificationTime", "length")
+        .select("path", name.alias("file_name"), "modificationTime", "length")
     )
+    if ledger is not None:
+        listing = listing.join(ledger.select("file_name"), "file_name", "left_anti")
     footers = listing.select("path").mapInPandas(_read_footers, _FOOTER_SCHEMA)
-    name = F.element_at(F.split("path", "/"), -1)
     return listing.join(footers, "path").select(
         "path",
-        name.alias("file_name"),
-        F.regexp_extract(name, GATEWAY_PATTERN, 1).alias("gateway_id"),
+        "file_name",
+        F.regexp_extract("file_name", GATEWAY_PATTERN, 1).alias("gateway_id"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length").alias("size_bytes"),
         "row_count",
@@ -98,22 +101,25 @@ def _conform(df: DataFrame) -> DataFrame:
     )
 
 
-def catalog_directory(spark: SparkSession, raw_dir: str) -> LandingArea:
-    """The landing area of a directory of landed Parquet files.
+def catalog_directory(spark: SparkSession, raw_dir: str, ledger: DataFrame | None = None) -> LandingArea:
+    """The landing area of a directory of landed Parquet files, without those
+    that ``ledger`` names: these are neither opened nor scanned.
 
     Nanosecond timestamps cannot be read as Spark timestamps, so the session
     reads them as longs (``spark.sql.legacy.parquet.nanosAsLong``) and they
     are rendered as UTC text.
     """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    listed = list_landing_directory(spark, raw_dir).where(
-        F.col("file_name").endswith(".parquet") & F.col("columns").isNotNull()
-    )
+    checkpoint_dir(spark)
+    files = list_landing_directory(spark, raw_dir, ledger).checkpoint()
+    listed = files.where(F.col("file_name").endswith(".parquet") & F.col("columns").isNotNull())
     signature = F.to_json(F.transform("columns", lambda c: F.concat(F.lower(c["name"]), F.lit(":"), c["type"])))
-    groups = listed.groupBy(signature.alias("sig")).agg(F.collect_list("path").alias("paths")).collect()
+    # A scan needs the paths it reads on the driver; those of new files are all it gets.
+    by_schema: dict[str, list[str]] = {}
+    for path, sig in listed.select("path", signature).toLocalIterator():
+        by_schema.setdefault(sig, []).append(path)
     rows = spark.createDataFrame([], RAW_SCHEMA)
-    for g in groups:
-        scanned = spark.read.option("ignoreCorruptFiles", "true").parquet(*g.paths)
+    for paths in by_schema.values():
+        scanned = spark.read.option("ignoreCorruptFiles", "true").parquet(*paths)
         rows = rows.unionByName(_conform(scanned))
-    files = list_landing_directory(spark, raw_dir).select(*LANDING_SCHEMA.fieldNames())
-    return LandingArea(files, rows)
+    return LandingArea(files.select(*LANDING_SCHEMA.fieldNames()), rows)

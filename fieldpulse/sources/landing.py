@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fieldpulse.config import EXPECTED_COLUMNS, LANDING_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from fieldpulse.functions.nulls import is_missing
 from fieldpulse.operators.ordered import global_rank
+from fieldpulse.session import checkpoint_dir
 
 # Only names with this exact, case-sensitive suffix are considered.
 PARQUET_SUFFIX = ".parquet"
@@ -130,7 +131,7 @@ def file_audit(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     )
     # Counting per file first collapses the rows map-side to about one row
     # per file and task, so only counts are shuffled and joined.
-    found = rows_per_file(area.rows)
+    found = rows_per_file(area.rows if ledger is None else rows_of_files(area.rows, new))
     missing, extra = _gate_columns(F.col("columns"))
     gate_ok = (F.size(missing) == 0) & (F.size(extra) == 0)
     rows_found = F.coalesce(F.col("rows_found"), F.lit(0).cast("long"))
@@ -153,6 +154,12 @@ def file_audit(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _audit_once(area: LandingArea, ledger: DataFrame | None) -> DataFrame:
+    """The audit, computed once for plans that read it several times."""
+    checkpoint_dir(area.files.sparkSession)
+    return file_audit(area, ledger).checkpoint()
+
+
 # File-name lists up to this many names are broadcast after a count.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -178,7 +185,7 @@ def accepted_rows(area: LandingArea, audit: DataFrame) -> DataFrame:
 
 def ingest_new_files(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     """Rows of every new, schema-valid, fully read landed file."""
-    return accepted_rows(area, file_audit(area, ledger))
+    return accepted_rows(area, _audit_once(area, ledger))
 
 
 def quarantine_files(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
@@ -193,7 +200,7 @@ def quarantine_files(area: LandingArea, ledger: DataFrame | None = None) -> Data
 
 def file_null_stats(area: LandingArea, ledger: DataFrame | None = None) -> DataFrame:
     """Per accepted new file (even without rows): rows, null values and null battery levels."""
-    audit = file_audit(area, ledger).where(F.col("accepted"))
+    audit = _audit_once(area, ledger).where(F.col("accepted"))
     stats = accepted_rows(area, audit).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_missing("value")).alias("null_values"),
@@ -216,7 +223,7 @@ def ingest_run_counters(area: LandingArea, ledger: DataFrame | None = None) -> D
     Files skipped through the ledger count nowhere; failed files are new
     listed files that are not accepted.
     """
-    audit = file_audit(area, ledger)
+    audit = _audit_once(area, ledger)
     files = audit.agg(
         F.count_if(F.col("accepted")).alias("files_read"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("rows_found"))), F.lit(0)).cast("long").alias(

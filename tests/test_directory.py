@@ -60,6 +60,16 @@ def test_command_line_run(spark, scratch, capsys):
     assert main(["--raw_dir", raw, "--processed_dir", f"{scratch}/store", "--report_path", f"{scratch}/report"]) == 0
     # The second file repeats the first file's reading keys, so its rows
     # are dropped as later copies.
-    assert "Processed rows: 6" in capsys.readouterr().out
+    said = capsys.readouterr().out
+    assert "Processed rows: 6" in said
+    assert "Failed: 2025-06-06_gw0000003.parquet (unreadable)" in said and said.count("Failed: ") == 3
     main(["--raw_dir", raw, "--processed_dir", f"{scratch}/store", "--report_path", f"{scratch}/report"])
     assert "Processed rows: 0" in capsys.readouterr().out
+
+
+def test_files_in_the_ledger_are_not_opened(spark, scratch):
+    _landing(scratch)
+    done = ["2025-06-01_gw0000001.parquet", "2025-06-03_gw0000002.parquet"]
+    area = catalog_directory(spark, scratch, spark.createDataFrame([(x,) for x in done], "file_name string"))
+    assert area.files.count() == 5 and area.files.where(area.files.file_name.isin(done)).isEmpty()
+    assert not any(x in path for path in area.rows.inputFiles() for x in done)
