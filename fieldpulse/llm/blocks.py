@@ -75,11 +75,22 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
 
 
 def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the bytes in each range, equal for equal bytes."""
-    up, down = _powers_to(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
-    return scramble((total[end] - total[start]) * down[start])
+    """A 64-bit code of the bytes in each range, equal for equal bytes.
+
+    Ranges are in order and apart. A long text is taken in parts, for the sums
+    need many times the memory of the bytes.
+    """
+    codes, i = np.zeros(len(start), np.uint64), 0
+    while i < len(start):
+        base = start[i]
+        j = max(i + 1, int(np.searchsorted(end, base + BLOCK_BYTES, "right")))
+        part = data[base:end[j - 1]]
+        up, down = _powers_to(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE[part] * up[:len(part)], out=total[1:])
+        codes[i:j] = scramble((total[end[i:j] - base] - total[start[i:j] - base]) * down[start[i:j] - base])
+        i = j
+    return codes
 
 
 class Words(NamedTuple):
