@@ -12,33 +12,47 @@ AT_A_TIME = 20_000
 
 
 class Lexicon:
-    """Remembers the ids of up to ``size`` strings by their codes, then starts anew."""
+    """Remembers the ids of up to ``size`` strings by their codes, then starts anew.
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], size: int = 300_000) -> None:
+    ``encode`` takes strings and returns all their ids, one after another, and
+    how many each string has.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], size: int = 1_000_000) -> None:
         self.encode, self.size = encode, size
         self.clear()
 
     def clear(self) -> None:
-        self.slot: dict[int, int] = {}
+        self.codes, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ends, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def slots(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray) -> np.ndarray:
         """The slot of each string ``data[start:end]``; slots hold until the next call."""
         codes, first, inverse = np.unique(code, return_index=True, return_inverse=True)
-        if len(self.slot) + len(codes) > self.size:
+        if len(self.codes) + len(codes) > self.size:
             self.clear()
-        codes = codes.tolist()
-        new = [i for i, c in enumerate(codes) if c not in self.slot]
-        if new:
-            raw = data.tobytes()
-            ids: list[list[int]] = []
-            for at in range(0, len(new), AT_A_TIME):
-                some = first[new[at:at + AT_A_TIME]]
-                ids += self.encode([raw[i:j] for i, j in zip(start[some].tolist(), end[some].tolist())])
-            self.slot.update(zip((codes[i] for i in new), range(len(self.slot), len(self.slot) + len(new))))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.fromiter((y for x in ids for y in x), np.uint32)])
-        return np.fromiter((self.slot[c] for c in codes), np.int64, len(codes))[inverse]
+        at = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        if len(self.codes):
+            new = self.codes[np.minimum(at, len(self.codes) - 1)] != codes
+        if new.any():
+            raw, places = data.tobytes(), first[new]
+            ids, ends = [self.ids], [self.ends]
+            for i in range(0, len(places), AT_A_TIME):
+                some = places[i:i + AT_A_TIME]
+                found, sizes = self.encode([raw[a:b] for a, b in zip(start[some].tolist(), end[some].tolist())])
+                ids.append(found.astype(np.uint32))
+                ends.append(ends[-1][-1] + np.cumsum(sizes))
+            self.slot = np.insert(self.slot, at[new], np.arange(len(self.codes), len(self.codes) + len(places)))
+            self.codes = np.insert(self.codes, at[new], codes[new])
+            self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
+        return self.slot[np.searchsorted(self.codes, codes)][inverse]
+
+
+def flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists, one after another, and how many each list has."""
+    lists = list(lists)
+    return np.fromiter((y for x in lists for y in x), np.uint32), np.array([len(x) for x in lists], np.int64)
 
 
 def gathered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

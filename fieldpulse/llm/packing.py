@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from fieldpulse.llm.blocks import Block, blocks, words
 from fieldpulse.llm.lexicon import Lexicon, gathered
@@ -25,15 +25,38 @@ MERGED = 50_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+#: Words that the tokenizer takes as one text.
+TOGETHER = 500
+
 _lexicons: dict[int, Lexicon] = {}
 
 
+class WordEncoder:
+    """Encodes many words at a time, each as if it stood alone.
+
+    A line break is in no word. As a special token, it parts the words and then
+    shows where the ids of each end.
+    """
+
+    def __init__(self, tokenizer: str) -> None:
+        # Spark runs a task on every core, so the tokenizer needs no threads.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.model = Tokenizer.from_str(tokenizer)
+        self.model.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.end = self.model.token_to_id("\n")
+
+    def __call__(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [(b"\n".join(found[i:i + TOGETHER]) + b"\n").decode() for i in range(0, len(found), TOGETHER)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.model.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == self.end)
+        return ids[ids != self.end], np.diff(ends, prepend=-1) - 1
+
+
 def _lexicon(tokenizer: str) -> Lexicon:
     """The worker's lexicon of words for a tokenizer."""
     if (key := zlib.crc32(tokenizer.encode())) not in _lexicons:
-        model = Tokenizer.from_str(tokenizer)
         _lexicons.clear()
-        _lexicons[key] = Lexicon(lambda found: (x.ids for x in model.encode_batch_fast([w.decode() for w in found], add_special_tokens=False)))
+        _lexicons[key] = Lexicon(WordEncoder(tokenizer))
     return _lexicons[key]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fieldpulse.llm.blocks import Block, blocks, range_codes, strings
-from fieldpulse.llm.lexicon import Lexicon, gathered
+from fieldpulse.llm.lexicon import Lexicon, flattened, gathered
 
 SPACE, BREAK, GAP = 32, 10, 255
 #: The model's sign for a space.
@@ -268,7 +268,8 @@ def encoded(docs: DataFrame, model: str, text_column: str = "text") -> DataFrame
         own = Pieces(*pieces.value)
         if (key := zlib.crc32(b"\n".join(own.text))) not in _lexicons:
             _lexicons.clear()
-            _lexicons[key] = Lexicon(Encoder(own))
+            encoder = Encoder(own)
+            _lexicons[key] = Lexicon(lambda units: flattened(encoder(units)))
         for batch in batches:
             for block in blocks(batch.column("__text")):
                 ids, bounds = _encode(block, own, _lexicons[key])
