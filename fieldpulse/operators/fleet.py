@@ -1,4 +1,4 @@
-"""How much of the fleet reports, hour by hour."""
+"""How much of the fleet reports, hour by hour, and which sensors drift from their peers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.timeparse import utc_date, utc_hour
+from fieldpulse.operators.selection import grouped_median
 
 
 def _reporting(rows: DataFrame, member: str) -> DataFrame:
@@ -46,3 +47,27 @@ def sensor_fleet_coverage(timed: DataFrame, files: DataFrame, file_date: Column)
         "reading_type", "hour_utc", F.col("expected_sensor").alias("expected_sensors"), F.col("reporting_sensor").alias("reporting_sensors"),
         (F.col("reporting_sensor") / F.col("expected_sensor")).alias("share"), F.coalesce("expected_gateway", F.lit(0)).alias("expected_gateways"),
         F.coalesce("reporting_gateway", F.lit(0)).alias("reporting_gateways"))
+
+
+def gateway_peer_drift(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Each sensor's daily median beside the median of its gateway's other sensors.
+
+    ``rows`` have value_calibrated and a local date; a row's gateway is that of
+    its file in ``files``. Only the medians, one per gateway, sensor, type and
+    day, are ranked among each other. Taking a sensor out shifts the ranks above
+    its own by one, so three values around the middle give every peer median.
+    """
+    gateways = files.select(F.col("file_name").alias("source_file"), "gateway_id").distinct()
+    keys = ["gateway_id", "sensor_id", "reading_type", "date"]
+    medians = grouped_median(rows.join(gateways, "source_file"), keys, "value_calibrated", "sensor_median")
+    group = Window.partitionBy("gateway_id", "reading_type", "date")
+    ranked = medians.withColumns({
+        "peers": F.count("*").over(group) - 1,
+        "_rank": F.row_number().over(group.orderBy("sensor_median", "sensor_id")),
+    }).where("peers > 0").withColumn("_middle", F.floor((F.col("peers") + 1) / 2))
+    near = ranked.withColumns({
+        f"_{k}": F.max(F.when(F.col("_rank") == F.col("_middle") + k, F.col("sensor_median"))).over(group) for k in range(3)
+    })
+    low = F.when(F.col("_rank") > F.col("_middle"), F.col("_0")).otherwise(F.col("_1"))
+    high = F.when(F.col("peers") % 2 == 1, low).when(F.col("_rank") > F.col("_middle") + 1, F.col("_1")).otherwise(F.col("_2"))
+    return near.select(*keys, "sensor_median", "peers", F.when(low == high, low).otherwise(low / 2 + high / 2).alias("peer_median"))

@@ -32,7 +32,8 @@ from fieldpulse.operators.enrich import (
 )
 from fieldpulse.operators.patterns import spike_detection as _spike_detection
 from fieldpulse.operators.patterns import stuck_value_runs as _stuck_value_runs
-from fieldpulse.plans.batch import rerun_after_interruption, run_batch
+from fieldpulse.operators.restated import restate_daily_means as _restate_daily_means
+from fieldpulse.plans.batch import rerun_after_interruption, run_batch, run_file_summary as _run_file_summary
 from fieldpulse.plans.transform import enrich_rows, transform_readings as _transform_readings
 from fieldpulse.session import checkpoint_dir, use_utc, work_dir
 from fieldpulse.sinks.report import render_quality_report, write_quality_report as _write_report
@@ -450,3 +451,20 @@ def sensor_fleet_coverage(spark, folder):
 
     file_date = F.try_to_date(F.regexp_extract("file_name", r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     return coverage(with_instant(readings(spark, folder)), area(spark, folder).files, file_date)
+
+
+def gateway_peer_drift(spark, folder):
+    """Daily medians of each sensor and of the other sensors on its gateway."""
+    from fieldpulse.operators.fleet import gateway_peer_drift as drift
+
+    return drift(flagged_clean(spark, folder).where("date is not null"), area(spark, folder).files)
+
+
+def restate_daily_means(spark, folder):
+    """Daily means that change once corrected readings replace the first copies."""
+    return _restate_daily_means(readings(spark, folder))
+
+
+def run_file_summary(spark, folder):
+    """What a batch run does with each listed file and its rows."""
+    return _run_file_summary(area(spark, folder), ledger(spark, folder))

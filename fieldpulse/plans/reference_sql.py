@@ -407,6 +407,26 @@ SELECT CAST(row_number() OVER (ORDER BY anomalies / rows DESC, sensor_id) AS INT
   sensor_id, rows, anomalies, anomalies / rows AS anomaly_rate
 FROM s ORDER BY rank LIMIT 20"""
 
+GATEWAY_PEER_DRIFT_SQL = f"""WITH {_CAL},
+g AS (
+  SELECT f.gateway_id, c.sensor_id, c.reading_type,
+    CAST({_instant('c.timestamp')} + INTERVAL 330 MINUTE AS DATE) AS date, median(c.value_calibrated) AS sensor_median
+  FROM cal c JOIN landing_files f ON f.file_name = c.source_file GROUP BY ALL)
+SELECT a.gateway_id, a.sensor_id, a.reading_type, a.date, a.sensor_median,
+  count(*) AS peers, median(b.sensor_median) AS peer_median
+FROM g a JOIN g b USING (gateway_id, reading_type, date) WHERE a.sensor_id <> b.sensor_id GROUP BY ALL"""
+
+RESTATE_DAILY_MEANS_SQL = f"""WITH v AS (
+  SELECT sensor_id, reading_type, timestamp, source_file, file_row, CASE WHEN NOT isnan(value) THEN value END AS v,
+    CAST({_instant('timestamp')} + INTERVAL 330 MINUTE AS DATE) AS date FROM readings),
+k AS (
+  SELECT sensor_id, reading_type, timestamp, date, first(v ORDER BY source_file, file_row) AS old,
+    last(v ORDER BY source_file, file_row) FILTER (v IS NOT NULL) AS new
+  FROM v WHERE sensor_id IS NOT NULL AND reading_type IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT sensor_id, reading_type, date, count(*) FILTER (old IS DISTINCT FROM new) AS changed_readings,
+  avg({CALIBRATED.replace('value', 'old', 1)}) AS published_mean, avg({CALIBRATED.replace('value', 'new', 1)}) AS restated_mean
+FROM k GROUP BY ALL HAVING changed_readings > 0"""
+
 _LISTED = "SELECT * FROM landing_files WHERE suffix(file_name, '.parquet')"
 
 _AUDIT = f"""
@@ -460,6 +480,22 @@ SELECT
   (SELECT CAST(count_if(value IS NULL OR isnan(value) OR battery_level IS NULL OR isnan(battery_level)) AS BIGINT)
    FROM rows) AS invalid_rows"""
 
+RUN_FILE_SUMMARY_SQL = f"""WITH {_AUDIT},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, timestamp, reading_type ORDER BY source_file, file_row) AS copy,
+    sensor_id IS NULL OR timestamp IS NULL OR reading_type IS NULL OR value IS NULL OR isnan(value) AS incomplete
+  FROM readings WHERE source_file IN (SELECT file_name FROM audit WHERE reason IS NULL)),
+n AS (
+  SELECT source_file, count(*) AS n, count(*) FILTER (copy > 1) AS repeated,
+    count(*) FILTER (copy = 1 AND incomplete) AS incomplete, count(*) FILTER (copy = 1 AND NOT incomplete) AS stored
+  FROM r GROUP BY source_file)
+SELECT l.file_name, CASE WHEN a.file_name IS NULL THEN 'skipped' WHEN a.reason IS NULL THEN 'read' ELSE 'failed' END AS status,
+  a.reason, CASE WHEN status = 'read' THEN coalesce(n.n, 0) END AS rows_read,
+  CASE WHEN status = 'read' THEN coalesce(n.repeated, 0) END AS rows_repeated,
+  CASE WHEN status = 'read' THEN coalesce(n.incomplete, 0) END AS rows_incomplete,
+  CASE WHEN status = 'read' THEN coalesce(n.stored, 0) END AS rows_stored
+FROM listed l LEFT JOIN audit a USING (file_name) LEFT JOIN n ON n.source_file = l.file_name"""
+
 FILE_NULL_STATS_SQL = f"""WITH {_AUDIT}
 SELECT a.file_name AS source_file, count(r.source_file) AS total,
   CAST(count_if(r.source_file IS NOT NULL AND (r.value IS NULL OR isnan(r.value))) AS BIGINT) AS null_values,
@@ -619,6 +655,9 @@ BY_JOB = {
     "late_file_report": LATE_FILE_REPORT_SQL,
     "gateway_file_health": GATEWAY_FILE_HEALTH_SQL,
     "retry_file_changes": RETRY_FILE_CHANGES_SQL,
+    "gateway_peer_drift": GATEWAY_PEER_DRIFT_SQL,
+    "restate_daily_means": RESTATE_DAILY_MEANS_SQL,
+    "run_file_summary": RUN_FILE_SUMMARY_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "write_partitioned_store": WRITE_PARTITIONED_STORE_SQL,
     "write_by_date_store": WRITE_BY_DATE_STORE_SQL,
