@@ -5,13 +5,15 @@ length, and at the same places in each copy. A passage can repeat only where the
 text around its first cut point does, so cut points whose surroundings occur
 once go no further. Texts around the others, without the part that they share,
 meet by that part and are sorted by suffix; a passage repeats where a neighbour
-in that order begins with it.
+in that order begins with it. Passages are measured in bytes, in words or in
+both; a word then stands for one symbol of the text, whatever its length.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +21,38 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm.blocks import Block, blocks, scramble
+from fieldpulse.llm.blocks import Block, blocks, scramble, words
 from fieldpulse.llm.suffixes import suffix_order
 from fieldpulse.llm.tables import attached, saved, small, with_repeated_keys
 
-#: Bytes whose hash makes a position a cut point or not.
-GRAM = 16
 #: Different texts around one shared part that a task sorts together.
 GROUP = 4096
 #: Symbols sorted at a time.
 SORTED = 200_000
 
 
+class Unit(NamedTuple):
+    """Symbols that passages are measured in: ``width`` is 1 for bytes and 8 for
+    the codes of words, ``length`` the symbols of a passage, and ``gram`` the
+    symbols whose hash makes a position a cut point or not."""
+
+    width: int
+    length: int
+    gram: int
+
+    @property
+    def core(self) -> int:
+        """Symbols that all passages with the same first cut point share."""
+        return self.length - (self.length - self.gram) // 3
+
+    def symbols(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of a block and the bounds of its documents in them."""
+        if self.width == 1:
+            return block.data, block.bounds
+        found = words(block, lower=False)
+        return found.code, found.of
+
+
 def _sliding(x: np.ndarray, width: int, best) -> np.ndarray:
     """The least or largest value of every window."""
     done = 1
@@ -40,26 +62,26 @@ def _sliding(x: np.ndarray, width: int, best) -> np.ndarray:
     return best(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
-def cut_points(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_points(data: np.ndarray, bounds: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut points of a block: position, first start and end of the text around it.
 
-    Every passage of ``length`` bytes that starts from ``first`` to ``position``
+    Every passage of the unit's length that starts from ``first`` to ``position``
     has this cut point as its first one, wherever the passage stands.
     """
-    window = (length - GRAM) // 3 + 1
-    data, bounds = block.data, block.bounds
+    length, gram = unit.length, unit.gram
+    window = (length - gram) // 3 + 1
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none
-    h = scramble(np.arange(256, dtype=np.uint64))[data].astype(np.uint32)
+    h = (scramble(np.arange(256, dtype=np.uint64))[data] if unit.width == 1 else data).astype(np.uint32)
     step = 1
-    while step < GRAM:
+    while step < gram:
         h = (h[:-step] * np.uint32(0x9E3779B1)) ^ (h[step:] + (h[:-step] >> np.uint32(15)))
         step *= 2
     highest = _sliding(_sliding(h, window, np.minimum), window, np.maximum)
     at = np.flatnonzero(h[window - 1:window - 1 + len(highest)] == highest)
     doc = np.searchsorted(bounds, at, "right") - 1
-    inside = at + 2 * (window - 1) + GRAM <= bounds[doc + 1]
+    inside = at + 2 * (window - 1) + gram <= bounds[doc + 1]
     at, doc = at[inside], doc[inside]
     first = bounds[doc]
     again = np.flatnonzero(doc[1:] == doc[:-1]) + 1
@@ -69,54 +91,71 @@ def cut_points(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return at, first, np.minimum(at + length, bounds[doc + 1])
 
 
-def _rows_with_cuts(batches: Iterator[pa.RecordBatch], length: int, keep_text: bool) -> Iterator[pa.RecordBatch]:
+def _codes(raw: bytes, start: np.ndarray, end: np.ndarray, seed: np.ndarray, width: int) -> np.ndarray:
+    """A code of the symbols in each range."""
+    ranges = zip((start * width).tolist(), (end * width).tolist(), seed.tolist())
+    return np.fromiter((xxhash.xxh3_64_intdigest(raw[i:j], k) for i, j, k in ranges), np.uint64, len(start)).view(np.int64)
+
+
+def _rows_with_cuts(batches: Iterator[pa.RecordBatch], units: list[Unit], keep_text: bool) -> Iterator[pa.RecordBatch]:
     """Codes of the part that all passages of a cut point share; with
     ``keep_text`` only those listed in column wanted, with their surroundings."""
-    core = length - (length - GRAM) // 3
     for batch in batches:
         for block in blocks(batch.column("text")):
-            at, first, end = cut_points(block, length)
-            raw = block.data.tobytes()
-            codes = np.fromiter((xxhash.xxh3_64_intdigest(raw[i:i + core]) for i in at.tolist()), np.uint64, len(at)).view(np.int64)
-            of = np.searchsorted(at, block.bounds)
             rows = batch.slice(block.first, block.last - block.first)
+            found = []
+            for unit in units:
+                data, bounds = unit.symbols(block)
+                at, first, end = cut_points(data, bounds, unit)
+                raw = data.tobytes()
+                codes = _codes(raw, at, at + unit.core, np.zeros_like(at), unit.width)
+                doc = np.searchsorted(bounds, at, "right") - 1
+                if not keep_text:
+                    found.append((doc, codes))
+                    continue
+                of = np.searchsorted(at, bounds)
+                good = np.concatenate([np.zeros(0, bool), *(
+                    np.isin(codes[i:j], w) for i, j, w in zip(of, of[1:], rows.column("wanted").to_pylist()))])
+                at, first, end, codes, doc = at[good], first[good], end[good], codes[good], doc[good]
+                around = _codes(raw, first, end, at - first, unit.width)
+                start = bounds[doc]
+                found.append((doc, codes, around, np.full(len(at), unit.width), at - start, first - start, end - start))
+            doc, *columns = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(doc, kind="stable")
+            of = pa.array(np.searchsorted(doc[order], np.arange(len(rows) + 1)), pa.int32())
+            columns = [pa.array(x[order], pa.int64()) for x in columns]
             if keep_text:
-                wanted = rows.column("wanted").to_pylist()
-                good = np.concatenate([np.isin(codes[i:j], w) for i, j, w in zip(of, of[1:], wanted)]) if len(wanted) else np.zeros(0, bool)
-                at, first, end, codes = at[good], first[good], end[good], codes[good]
-                of = np.searchsorted(at, block.bounds)
-                around = np.fromiter((xxhash.xxh3_64_intdigest(raw[i:j], k - i) for i, j, k in zip(first.tolist(), end.tolist(), at.tolist())),
-                                     np.uint64, len(at)).view(np.int64)
-                start = np.repeat(block.bounds[:-1], np.diff(of))
-                cuts = pa.StructArray.from_arrays([pa.array(x) for x in (codes, around, at - start, first - start, end - start)],
-                                                  ["core", "around", "at", "first", "end"])
+                cuts = pa.StructArray.from_arrays(columns, ["core", "around", "width", "at", "first", "end"])
                 yield pa.record_batch({"row_code": rows.column("row_code"), "text": rows.column("text"),
-                                       "cuts": pa.ListArray.from_arrays(pa.array(of, pa.int32()), cuts)})
+                                       "cuts": pa.ListArray.from_arrays(of, cuts)})
             else:
-                yield pa.record_batch({"row_code": rows.column("row_code"),
-                                       "cores": pa.ListArray.from_arrays(pa.array(of, pa.int32()), pa.array(codes))})
-
-
-def _repeats(groups: list[tuple[int, int, bytes, bytes]], length: int, core: int) -> pa.RecordBatch:
-    """For (group, code, left, right) the farthest and nearest start, counted back
-    from the cut point, of passages that another text of the group has too."""
-    tails = sorted({(g, right) for g, _, _, right in groups})
-    rank = {tail: 256 + i + 1 for i, tail in enumerate(tails)}
-    text, owner, back = [], [], []
-    for i, (g, _, left, right) in enumerate(groups):
-        text += [np.frombuffer(left, np.uint8).astype(np.int64) + 1, [rank[g, right]]]
-        owner.append(np.full(len(left) + 1, i))
-        back.append(np.arange(len(left), -1, -1))
-    owner, back = np.concatenate(owner).tolist(), np.concatenate(back).tolist()
-    order = suffix_order(np.concatenate([*text, [0]]))[1:]
-    far, near = [-1] * len(groups), [length] * len(groups)
+                yield pa.record_batch({"row_code": rows.column("row_code"), "cores": pa.ListArray.from_arrays(of, columns[0])})
+
+
+def _repeats(groups: list[tuple[tuple, int, int, bytes, bytes]], units: dict[int, Unit]) -> pa.RecordBatch:
+    """For (group, code, width, left, right) the farthest and nearest start, counted
+    back from the cut point, of passages that another text of the group has too."""
+    tails = sorted({(g, right) for g, _, _, _, right in groups})
+    rank = {tail: i + 1 for i, tail in enumerate(tails)}
+    lefts = [np.frombuffer(left, np.uint8 if width == 1 else np.uint64).astype(np.uint64) for _, _, width, left, _ in groups]
+    size = np.array([len(x) + 1 for x in lefts])
+    ends = np.cumsum(size) - 1
+    owner = np.repeat(np.arange(len(groups)), size)
+    back = ends[owner] - np.arange(len(owner))
+    kinds, ranks = np.unique(np.concatenate(lefts), return_inverse=True)
+    text = np.zeros(len(owner) + 1, np.int64)
+    text[np.flatnonzero(back)] = ranks + 1
+    text[ends] = [len(kinds) + rank[g, right] for g, _, _, _, right in groups]
+    owner, back = owner.tolist(), back.tolist()
+    order = suffix_order(text)[1:]
+    far, near = [-1] * len(groups), [units[width].length for _, _, width, _, _ in groups]
     for p, q in zip(order, order[1:]):
         d = back[p]
         if d == back[q]:
-            (g, _, left, right), (h, _, left2, right2) = groups[i := owner[p]], groups[j := owner[q]]
-            rest = length - d - core
+            (g, _, width, left, right), (h, _, _, left2, right2) = groups[i := owner[p]], groups[j := owner[q]]
+            rest = (units[width].length - d - units[width].core) * width
             if g == h and len(right) >= rest <= len(right2) and right[:max(rest, 0)] == right2[:max(rest, 0)] and (
-                    left[len(left) - d:] == left2[len(left2) - d:]):
+                    left[len(left) - d * width:] == left2[len(left2) - d * width:]):
                 for k in (i, j):
                     far[k], near[k] = max(far[k], d), min(near[k], d)
     found = [i for i, d in enumerate(far) if d >= 0]
@@ -124,83 +163,104 @@ def _repeats(groups: list[tuple[int, int, bytes, bytes]], length: int, core: int
                             "far": pa.array([far[i] for i in found], pa.int64()), "near": pa.array([near[i] for i in found], pa.int64())})
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """For rows of row_code and text: row_code and spans, the merged byte ranges
-    covered by ``length`` bytes that also start elsewhere, for rows that have any."""
-    core = length - (length - GRAM) // 3
-    rows = saved(texts.mapInArrow(lambda b: _rows_with_cuts(b, length, False), "row_code long, cores array<long>"))
+def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
+    """For rows of row_code and text that have repeated passages of any unit:
+    row_code, text and spans, the ranges that passages cover, in symbols of ``width``."""
+    of_width = {unit.width: unit for unit in units}
+    length = F.coalesce(*(F.when(F.col("one.width") == unit.width, unit.length) for unit in units))
+    rows = saved(texts.mapInArrow(lambda b: _rows_with_cuts(b, units, False), "row_code long, cores array<long>"))
     total = rows.agg(F.coalesce(F.sum(F.size("cores")), F.lit(0))).first()[0]
     wanted = saved(with_repeated_keys(rows, "cores", total).groupBy("row_code").agg(F.collect_set("key").alias("wanted")))
     chosen = texts.join(small(wanted.select("row_code")), "row_code", "left_semi")
     cut = saved(chosen.join(wanted, "row_code").select("row_code", "text", "wanted").mapInArrow(
-        lambda b: _rows_with_cuts(b, length, True),
-        "row_code long, text string, cuts array<struct<core:long,around:long,at:long,first:long,end:long>>"))
+        lambda b: _rows_with_cuts(b, units, True),
+        "row_code long, text string, cuts array<struct<core:long,around:long,width:long,at:long,first:long,end:long>>"))
     cuts = cut.select("row_code", F.explode("cuts").alias("c")).select("row_code", "c.*")
     # Equal surroundings are sorted once; two of them make every passage in them a repeated one.
     different = saved(cuts.groupBy("core", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_code", "at", "first", "end")).alias("one")))
+        F.count("*").alias("n"), F.min(F.struct("row_code", "width", "at", "first", "end")).alias("one")))
     sizes = different.groupBy("core").agg(F.count("*").alias("k"))
     alone = different.where("n > 1").select(
         "around", (F.col("one.at") - F.col("one.first")).alias("far"),
         F.greatest(F.lit(0), F.col("one.at") + length - F.col("one.end")).alias("near"))
     parts = F.ceil(F.col("k") / GROUP).cast("int")
     to_sort = different.join(sizes.where("k > 1"), "core").select(
-        F.col("one.row_code").alias("row_code"), F.struct("core", "around", parts.alias("parts"), "one.at", "one.first", "one.end").alias("c"))
+        F.col("one.row_code").alias("row_code"), F.struct(
+            "core", "around", parts.alias("parts"), "one.width", "one.at", "one.first", "one.end").alias("c"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [[], [], [], [], []]
+            out = [[], [], [], [], [], []]
             for text, found in zip(batch.column("text").to_pylist(), batch.column("c").to_pylist()):
-                raw = text.encode()
+                whole = one_text(text)
+                raw = {width: of_width[width].symbols(whole)[0].tobytes() for width in {c["width"] for c in found}}
                 for c in found:
-                    row = c["core"], c["around"], c["parts"], raw[c["first"]:c["at"]], raw[c["at"] + core:c["end"]]
-                    for column, x in zip(out, row):
+                    width, at = c["width"], c["at"]
+                    before = raw[width][c["first"] * width:at * width]
+                    after = raw[width][(at + of_width[width].core) * width:c["end"] * width]
+                    for column, x in zip(out, (c["core"], c["around"], c["parts"], width, before, after)):
                         column.append(x)
-            kinds = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()
-            yield pa.record_batch([pa.array(x, k) for x, k in zip(out, kinds)], ["core", "around", "parts", "before", "after"])
+            kinds = pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()
+            yield pa.record_batch([pa.array(x, k) for x, k in zip(out, kinds)], ["core", "around", "parts", "width", "before", "after"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("core", "cell", "around", "before", "after"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("core", "cell", "around", "width", "before", "after"))):
                 if row[:2] != last and size >= SORTED:
-                    yield _repeats(held, length, core)
+                    yield _repeats(held, of_width)
                     held, size = [], 0
                 last = row[:2]
                 held.append((last, *row[2:]))
-                size += len(row[3]) + 1
+                size += len(row[4]) // row[3] + 1
         if held:
-            yield _repeats(held, length, core)
+            yield _repeats(held, of_width)
 
     block = F.pmod("around", F.col("parts")).cast("int")
     surroundings = (
         to_sort.groupBy("row_code").agg(F.collect_list("c").alias("c")).join(cut.select("row_code", "text").dropDuplicates(["row_code"]), "row_code")
-        .select("text", "c").mapInArrow(read, "core long, around long, parts int, before binary, after binary")
+        .select("text", "c").mapInArrow(read, "core long, around long, parts int, width long, before binary, after binary")
         # Very many surroundings of one part are cut into blocks, and each pair of blocks is sorted by itself.
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("cell", F.least(block, "other") * F.col("parts") + F.greatest(block, "other"))
-        .select("core", "cell", "around", "before", "after")
+        .select("core", "cell", "around", "width", "before", "after")
     )
     sorted_out = surroundings.repartition("core", "cell").sortWithinPartitions("core", "cell").mapInArrow(
         sort, "around long, far long, near long")
     found = alone.union(sorted_out).groupBy("around").agg(F.max("far").alias("far"), F.min("near").alias("near"))
-    pieces = cuts.dropDuplicates(["row_code", "at"]).join(found, "around").select("row_code", F.struct(
-        (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end")).alias("s"))
-    spans = pieces.groupBy("row_code").agg(F.array_sort(F.collect_set("s")).alias("spans"))
+    length = F.coalesce(*(F.when(F.col("width") == unit.width, unit.length) for unit in units))
+    pieces = cuts.dropDuplicates(["row_code", "width", "at"]).join(found, "around").select("row_code", F.struct(
+        "width", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end")).alias("s"))
+    spans = pieces.groupBy("row_code").agg(F.collect_set("s").alias("spans"))
     return cut.select("row_code", "text").dropDuplicates(["row_code"]).join(spans, "row_code")
 
 
+def one_text(text: str) -> Block:
+    """A block of a single text."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return Block(0, 1, data, np.array([0, len(data)]))
+
+
+def _byte_ranges(text: str, spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans of bytes and of words as ranges of bytes, in order."""
+    found = [(s["start"], s["end"]) for s in spans if s["width"] == 1]
+    if len(found) < len(spans):
+        w = words(one_text(text), lower=False)
+        found += [(int(w.start[s["start"]]), int(w.end[s["end"] - 1])) for s in spans if s["width"] != 1]
+    return sorted(found)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge spans that touch and take their bytes out."""
     for batch in batches:
         out = [[], [], [], []]
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             raw, merged = text.encode(), []
-            for s in spans:
-                if merged and s["start"] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], s["end"])
+            for start, end in _byte_ranges(text, spans):
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], end)
                 else:
-                    merged.append([s["start"], s["end"]])
+                    merged.append([start, end])
             ends = [0, *(x for s in merged for x in s), len(raw)]
             kept = b"".join(raw[i:j] for i, j in zip(ends[::2], ends[1::2]))
             row = len(raw) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
@@ -211,9 +271,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["row_code", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 400, n_words: int | None = None) -> DataFrame:
     """Take out every byte covered by ``length`` bytes that also start elsewhere.
 
+    With ``n_words``, runs of that many words that also start elsewhere go too,
+    however short the words; white space between them may differ, case may not.
     Texts count as UTF-8 bytes. Matches may overlap and may lie in the same
     text, never across texts; they are judged on the texts as given. All columns
     are kept and five are added, replacing any of their names: n_removed and
@@ -225,7 +287,8 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 40
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     docs = docs.withColumn("row_code", F.xxhash64(text))
     texts = docs.select("row_code", text.alias("text"))
-    changed = saved(repeated_spans(texts, length).select("row_code", "text", "spans").mapInArrow(
+    units = [Unit(1, length, 16)] + ([Unit(8, n_words, 4)] if n_words else [])
+    changed = saved(repeated_spans(texts, units).select("row_code", "text", "spans").mapInArrow(
         _remove, "row_code long, n_removed long, n_spans long, kept_sha256 string, kept string"))
     return attached(docs, changed, "row_code").withColumns({
         "n_removed": F.coalesce("n_removed", F.lit(0)), "n_spans": F.coalesce("n_spans", F.lit(0)),
@@ -240,8 +303,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without their repeated passages; one of which nothing is left goes."""
-    found = without_repeats(docs)
+    """Documents without repeated passages of over 50 words, or of 400 bytes where
+    words are long or not set apart; one of which nothing is left goes."""
+    found = without_repeats(docs, n_words=51)
     changed = F.col("n_removed") > 0
     return found.where(~changed | (F.trim("kept") != "")).withColumns({
         "text": F.when(changed, F.col("kept")).otherwise(F.col("text")),

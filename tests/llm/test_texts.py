@@ -91,6 +91,33 @@ def test_repeated_passages(texts, monkeypatch, group):
     assert sorted((r.doc_id or -1, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("group", [4096, 2])
+def test_repeated_runs_of_words(texts, monkeypatch, group):
+    """Runs of 51 short words go, runs of 50 stay, and long words still count by bytes."""
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
+    run, short, long = prose(60, 53), prose(61, 50), prose(62, 120).replace(" ", "_")[:420]
+    rows = [(k, f"{prose(70 + k, 40 + k)} w{k} {x} v{k} {prose(80 + k, 60)}", "xx") for k, x in enumerate(
+        [run, run.replace(" ", "\n"), run, short, short, long, long, " ".join(run.split()[1:]), run.upper()])]
+    split = [x.split() for _, x, _ in rows]
+    seen = collections.Counter(tuple(w[p:p + 51]) for w in split for p in range(len(w) - 50))
+    got = {r.doc_id: r for r in repeated_passages.without_repeats(texts(rows), n_words=51).collect()}
+    for (i, x, _), w in zip(rows, split):
+        gone = {q for p in range(len(w) - 50) if seen[tuple(w[p:p + 51])] > 1 for q in range(p, p + 51)}
+        if long in x:
+            assert long not in got[i].kept and not gone
+        else:
+            assert got[i].kept.split() == [t for q, t in enumerate(w) if q not in gone]
+            assert bool(gone) == (i in (0, 1, 2, 7))
+
+
+def test_repeats_removed_by_words(spark, texts):
+    run = prose(60, 53)
+    assert len(run) < 400
+    rows = [(k, f"{prose(70 + k, 40)} w{k} {run} v{k} {prose(80 + k, 60)}", "xx") for k in range(2)]
+    for r in repeated_passages.repeats_removed(spark, texts(rows), "").collect():
+        assert run not in r.text and r.n_chars == len(r.text)
+
+
 def test_packing_round_trip(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [r for r in odd_rows() if r[0] not in (None, 3)] + [(30, "A<|endoftext|>b <|ENDOFTEXT|> it's Σ", "xx")]
