@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm.tables import attached, saved
+from fieldpulse.llm.tables import attached, saved, small
 
 #: Sites from which on a line is boilerplate.
 SITES = 10
-#: The sketches' size, as a power of two, and the relative error at which exact counts take over.
+#: The sketches' size, as a power of two, and the relative error that they may have.
 SKETCH, ERROR = 10, 0.2
 
 
+def _longest_first(text: Column) -> Column:
+    """The distinct codes of a text's lines that are not blank, longest lines first."""
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.struct(
+        F.length(F.trim(x)).alias("n"), F.xxhash64(F.trim(x)).alias("code")))
+    return F.array_distinct(F.transform(F.sort_array(lines, asc=False), lambda x: x["code"]))
+
+
 def _codes(text: Column) -> Column:
     """A code for each line of a text, null for blank ones."""
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
@@ -22,25 +29,29 @@ def without_site_lines(docs: DataFrame, text_column: str = "text", site_column:
     """Take lines out of texts that stand on at least ``sites`` different sites.
 
     Lines are compared without surrounding spaces; blank ones always stay. A
-    HyperLogLog sketch for each line estimates its sites, and lines near the
-    limit are counted exactly. A text that would lose more than half of its
-    characters is a copied document rather than a page with boilerplate, and
-    stays whole. All columns are kept, and n_lines, n_removed and kept (the text
-    left) are added, replacing columns of those names. A null text has no lines
-    and stays null; a null site counts for no line.
+    HyperLogLog sketch for each line estimates its sites, and lines that may
+    reach the limit are counted exactly. So that a document copied to many sites
+    keeps its lines, texts that also share their longest other line count for
+    one site together. A text that has no other lines stays whole. All columns
+    are kept, and n_lines, n_removed and kept (the text left) are added,
+    replacing columns of those names. A null text has no lines and stays null; a
+    null site counts for no line.
     """
     docs = docs.drop("n_lines", "n_removed", "kept", "text_code", "shared")
     text = F.col(text_column)
     docs = docs.withColumn("text_code", F.xxhash64(text))
     lines = saved(docs.select("text_code", F.col(site_column).cast("string").alias("site"),
-                              F.array_compact(F.array_distinct(_codes(text))).alias("lines")))
-    seen = lines.select("site", F.explode("lines").alias("line"))
+                              _longest_first(text).alias("lines")))
+    seen = lines.select("site", F.get("lines", F.lit(0)).alias("longest"), F.get("lines", F.lit(1)).alias("second"),
+                        F.explode("lines").alias("line"))
     spread = saved(seen.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH).alias("s")).select(
         "line", F.hll_sketch_estimate("s").alias("n")).where(F.col("n") >= sites * (1 - ERROR)))
-    near = spread.where(F.col("n") < sites * (1 + ERROR)).select("line")
-    exact = seen.join(near, "line").distinct().groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= sites)
-    shared = saved(spread.where(F.col("n") >= sites * (1 + ERROR)).select("line").union(exact.select("line")))
-    found = saved(lines.select("text_code", F.explode("lines").alias("line")).join(shared, "line")
+    # Copies of a document are one text, which counts for one of its sites, picked by a hash.
+    other = F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))
+    different = seen.where("site is not null").join(small(spread.select("line")), "line").groupBy("line", other.alias("other")).agg(
+        F.min_by("site", F.xxhash64("site", other)).alias("site"))
+    shared = saved(different.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line"))
+    found = saved(lines.select("text_code", F.explode("lines").alias("line")).join(small(shared), "line")
                   .groupBy("text_code").agg(F.collect_set("line").alias("shared")))
     left = F.array_join(F.transform(F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), _codes(text).alias("code")),
@@ -48,7 +59,7 @@ def without_site_lines(docs: DataFrame, text_column: str = "text", site_column:
     return (
         attached(docs, found, "text_code")
         .withColumn("kept", F.when(F.col("shared").isNull(), text).otherwise(left))
-        .withColumn("kept", F.when(F.length("kept") * 2 < F.length(text), text).otherwise(F.col("kept")))
+        .withColumn("kept", F.when(F.trim(F.translate("kept", "\n", "")) == "", text).otherwise(F.col("kept")))
         .withColumn("n_lines", F.coalesce(F.size(F.split(text, "\n")), F.lit(0)))
         .withColumn("n_removed", F.when(F.col("kept") == text, 0).otherwise(
             F.coalesce(F.col("n_lines") - F.size(F.split("kept", "\n")), F.lit(0))))

@@ -198,6 +198,18 @@ def test_site_lines(texts):
         assert got[i].n_removed == (i < 12)
 
 
+def test_site_lines_of_short_pages_and_copies(texts):
+    """Short pages lose long boilerplate; a document copied to many sites keeps its lines."""
+    notice, article = prose(1, 60), [prose(2, 50), prose(3, 40), prose(4, 30)]
+    pages = [(i, f"{notice}\n{prose(10 + i, 5)} {i}", None) for i in range(12)]
+    copies = [(20 + i, "\n".join([f"site {i}", *article]), None) for i in range(12)]
+    with_notice = [(40 + i, "\n".join([notice, *article]), None) for i in range(3)]
+    got = {r.doc_id: r for r in site_lines.without_site_lines(texts(pages + copies + with_notice)).collect()}
+    for i, x, _ in pages + copies + with_notice:
+        assert got[i].kept == x.replace(notice + "\n", "")
+        assert got[i].n_removed == (notice in x)
+
+
 def test_empty_tables(texts):
     none = texts([])
     folder = os.environ["TOKENIZER_DIR"]
