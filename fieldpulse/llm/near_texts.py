@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import blocks, scramble, shingles, words
@@ -191,20 +191,16 @@ def _linked(percent: int, check: bool):
     return run
 
 
-def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
-               percent: int = 80) -> DataFrame:
-    """Group texts whose word n-gram sets have a Jaccard similarity of at least ``percent``.
+def _row_code(id_column: str, text_column: str) -> Column:
+    """A code of a row's id and text."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
 
-    Returns a row for each input row: id, n (distinct n-grams) and component,
-    the smallest id that links reach. Words are split at white space, A-Z
-    lower-cased. A text of fewer than ``size`` words is one n-gram; a null,
-    empty or blank text has none, links with nothing and has its own id as
-    component. Rows with equal texts are linked, also when their ids repeat;
-    null ids take part but never name a component unless all of its ids are
-    null. Other columns are not read.
-    """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).withColumn(
-        "row_code", F.xxhash64("id", "text"))
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
+    """For each row: id, row_code, n (distinct n-grams) and root, a code that
+    linked rows have in common, null for texts without words."""
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
+                        _row_code(id_column, text_column).alias("row_code"))
     # Keys take more room than texts, so they are worked out again where they are read.
     rows = saved(sketched(texts, size, percent).drop("keys"))
     filled = rows.where("node is not null")
@@ -234,10 +230,26 @@ def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     sets = texts.join(chosen, "row_code").select("group", "parts", "node", "text").mapInArrow(
         full, "group long, parts int, node long, n long, grams binary")
     roots = components(in_cells(sets).mapInArrow(_linked(percent, True), "a long, b long"))
-    placed = rows.select("id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = placed.where("node is not null").groupBy("root").agg(F.min("id").alias("least"))
+    return rows.select("id", "row_code", "n", "node").join(roots, "node", "left").select(
+        "id", "row_code", "n", F.coalesce("root", "node").alias("root"))
+
+
+def near_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
+               percent: int = 80) -> DataFrame:
+    """Group texts whose word n-gram sets have a Jaccard similarity of at least ``percent``.
+
+    Returns a row for each input row: id, n (distinct n-grams) and component,
+    the smallest id that links reach. Words are split at white space, A-Z
+    lower-cased. A text of fewer than ``size`` words is one n-gram; a null,
+    empty or blank text has none, links with nothing and has its own id as
+    component. Rows with equal texts are linked, also when their ids repeat;
+    null ids take part but never name a component unless all of its ids are
+    null. Other columns are not read.
+    """
+    placed = _grouped(docs, id_column, text_column, size, percent)
+    least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return placed.join(least, "root", "left").select(
-        "id", "n", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("least")).alias("component"))
+        "id", "n", F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("least")).alias("component"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +260,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates;
-    texts without words are kept, and of rows that repeat an id one stays."""
-    found = near_texts(docs).select(F.col("id").alias("doc_id"), "component").where("doc_id = component").select("doc_id").distinct()
-    return docs.join(small(saved(found)), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each group of near-duplicates, that with the smallest id;
+    null ids come last. Rows are told apart by id and text, so different texts
+    stay when they share an id or have none. Texts without words all stay."""
+    docs = docs.withColumn("row_code", _row_code("doc_id", "text"))
+    rows = saved(_grouped(docs, "doc_id", "text", 5, 80).select("id", "row_code", "root"))
+    first = rows.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_code")).alias("x")).select("x.row_code")
+    again = rows.where("root is not null").groupBy("row_code").agg(F.count("*").alias("n")).where("n > 1").select("row_code")
+    first, again = saved(first), saved(again)
+    once = first.join(again, "row_code", "left_anti").union(rows.where("root is null").select("row_code").distinct())
+    repeated = docs.join(small(saved(first.join(again, "row_code", "left_semi"))), "row_code", "left_semi").dropDuplicates(["row_code"])
+    return docs.join(small(saved(once)), "row_code", "left_semi").union(repeated).drop("row_code")

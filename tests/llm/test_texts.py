@@ -65,6 +65,15 @@ def test_near_texts_in_blocks(texts, monkeypatch):
     assert got == {i: 0 for i in range(40)} | {99: 99}
 
 
+def test_one_of_each_group_goes_by_row(spark, texts):
+    """Null and repeated ids: each different text stays once, and blank texts all stay."""
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (5, a + " end"), (5, b), (None, c), (None, c + " end"), (None, a), (7, d), (7, d), (None, ""), (None, ""), (8, None)]
+    got = near_texts.one_of_each_group(spark, texts([(i, x, "xx") for i, x in rows]), "").collect()
+    assert sorted((r.text or "").removesuffix(" end") for r in got) == sorted([a, b, c, d, "", "", ""])
+    assert {r.doc_id for r in got if r.text == a} == {1}
+
+
 def test_suffix_order():
     r = np.random.default_rng(0)
     for _ in range(500):
