@@ -54,7 +54,8 @@ def _compare(least: float):
             # The two first pivots that both have name the list in which the pair counts.
             both = np.where((near[u][:, :, None] == near[v][:, None, :]).any(axis=2), near[u], PIVOTS)
             both.sort(axis=1)
-            here = both[:, 0] * PIVOTS + both[:, 1] == key
+            # With a single pivot there is one list, and all pairs count in it.
+            here = both[:, 0] * PIVOTS + both[:, min(1, both.shape[1] - 1)] == key
             links += np.bincount(u[here], copies[v[here]], len(node)).astype(np.int64)
         label = np.arange(len(node))
         while True:
@@ -137,12 +138,16 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 
 
 def _pivots(sample: np.ndarray) -> np.ndarray:
-    """Vectors of the sample that lie apart from each other."""
+    """Vectors of the sample that lie apart from each other.
+
+    With no more of them than describe a vector, all vectors would meet in every
+    list; one pivot then gives one list, in which each pair is compared once.
+    """
     kept: list[int] = []
     for i, near in enumerate(sample @ sample.T):
         if len(kept) < PIVOTS and (near[kept] < APART).all():
             kept.append(i)
-    return sample[kept]
+    return sample[kept if len(kept) > NEAREST else kept[:1]]
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:

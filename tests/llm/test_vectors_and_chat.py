@@ -39,6 +39,19 @@ def test_near_vectors(vectors, monkeypatch):
     assert (got.n_links[120:] == 0).all() and got.kept[120:].all() and len(got) == 126
 
 
+@pytest.mark.parametrize("centres", [1, 3])
+def test_near_copies_alone(spark, monkeypatch, centres):
+    """Tables of one or a few tight groups: all links are found."""
+    monkeypatch.setattr(near_vectors, "GROUP", 16)
+    r = np.random.default_rng(8)
+    x = (np.eye(8)[np.arange(60) % centres] + r.normal(size=(60, 8)) * 0.08).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), "a", "b") for i, v in enumerate(x)], VECTORS)
+    got = near_vectors.near_vectors(table).toPandas().set_index("vec_id").sort_index()
+    assert links.any() and got.n_links.tolist() == links.tolist()
+
+
 def test_nearest_vectors(vectors, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "SHARD", 30)
     monkeypatch.setattr(nearest_vectors, "LEAF", 4)
