@@ -33,9 +33,10 @@ from fieldpulse.operators.enrich import (
 from fieldpulse.operators.patterns import spike_detection as _spike_detection
 from fieldpulse.operators.patterns import stuck_value_runs as _stuck_value_runs
 from fieldpulse.operators.restated import restate_daily_means as _restate_daily_means
-from fieldpulse.plans.batch import rerun_after_interruption, run_batch, run_file_summary as _run_file_summary
+from fieldpulse.plans.batch import run_batch, run_file_summary as _run_file_summary
 from fieldpulse.plans.transform import enrich_rows, transform_readings as _transform_readings
 from fieldpulse.session import checkpoint_dir, use_utc, work_dir
+from fieldpulse.sinks.compact import compact_store as _compact_store, read_compacted
 from fieldpulse.sinks.report import render_quality_report, write_quality_report as _write_report
 from fieldpulse.sinks.store import DATE_LAYOUT, SENSOR_LAYOUT, read_store, write_store
 from fieldpulse.sources import landing
@@ -385,7 +386,8 @@ def write_by_date_store(spark, folder):
     return read_store(spark, path, DATE_LAYOUT)
 
 
-def _job_paths(spark, folder):
+def job_paths(spark, folder):
+    """New ledger, store and report paths; the ledger has the names of earlier runs."""
     base = work_dir(spark, "batch")
     ledger_path = f"{base}/ledger"
     append_ledger(ledger_path, ledger(spark, folder).select(*LEDGER_SCHEMA.fieldNames()))
@@ -393,16 +395,19 @@ def _job_paths(spark, folder):
 
 
 def batch_run(spark, folder):
-    ledger_path, store_path, report_path = _job_paths(spark, folder)
+    ledger_path, store_path, report_path = job_paths(spark, folder)
     result = run_batch(spark, area(spark, folder), ledger_path, store_path, report_path)
     if result.stored is None:
         return spark.createDataFrame([], ENRICHED_SCHEMA)
     return result.stored
 
 
-def restart_after_failure(spark, folder):
-    ledger_path, store_path, report_path = _job_paths(spark, folder)
-    return rerun_after_interruption(spark, area(spark, folder), ledger_path, store_path, report_path)
+def compact_store(spark, folder):
+    """All rows of a store of many small files, rewritten as a few files for each date."""
+    path = work_dir(spark, "store") + "/store"
+    write_store(_transform_readings(readings(spark, folder)), path, layout=SENSOR_LAYOUT)
+    _compact_store(spark, path)
+    return read_compacted(spark, path)
 
 
 def incremental_daily_rollup(spark, folder):

@@ -589,7 +589,9 @@ batch AS (SELECT * FROM readings WHERE source_file IN (SELECT file_name FROM aud
 """ + TRANSFORM_READINGS_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1).replace(
     "FROM readings", "FROM batch"
 ) + ")"
-RESTART_AFTER_FAILURE_SQL = BATCH_RUN_SQL
+
+# Compaction changes no row of the store. Files have names of their own.
+COMPACT_STORE_SQL = TRANSFORM_READINGS_SQL
 
 # The rollup after all runs equals the daily and rolling means of all
 # accepted new files' rows taken as one batch.
@@ -662,6 +664,5 @@ BY_JOB = {
     "write_partitioned_store": WRITE_PARTITIONED_STORE_SQL,
     "write_by_date_store": WRITE_BY_DATE_STORE_SQL,
     "batch_run": BATCH_RUN_SQL,
-    "restart_after_failure": RESTART_AFTER_FAILURE_SQL,
     "incremental_daily_rollup": INCREMENTAL_DAILY_ROLLUP_SQL,
 }

@@ -79,13 +79,29 @@ def transform_readings(
     mean and its rolling mean over observed days. The result does not depend
     on partitioning; an empty batch gives an empty frame with this schema.
     """
-    cleaned = clean_readings(conform_raw(raw))
-    # The cleaned batch feeds the moments, the rows and the daily table; one
-    # reliable checkpoint computes the deduplicating shuffle once and cuts
-    # the lineage, so a lost executor does not replay it.
+    return enriched_batch(filled_batch(raw, fill_by), calibration, ranges, sigma, tz, rolling_days)
+
+
+def filled_batch(raw: DataFrame, fill_by: Sequence[str] = ()) -> DataFrame:
+    """The batch's surviving rows with battery levels filled, computed once.
+
+    They feed the moments, the rows and the daily table; one reliable checkpoint
+    computes the deduplicating shuffle once and cuts the lineage, so a lost
+    executor does not replay it.
+    """
     checkpoint_dir(raw.sparkSession)
-    filled = fill_battery_level(cleaned, by=fill_by).checkpoint(eager=True)
+    return fill_battery_level(clean_readings(conform_raw(raw)), by=fill_by).checkpoint(eager=True)
+
+
+def enriched_batch(
+    filled: DataFrame,
+    calibration: Mapping[str, tuple[float, float]] = CALIBRATION,
+    ranges: Mapping[str, tuple[float, float]] = RANGES,
+    sigma: float = SIGMA,
+    tz: str = LOCAL_TZ,
+    rolling_days: int = ROLLING_DAYS,
+) -> DataFrame:
+    """The enriched table of a filled batch."""
     rows = enrich_rows(filled, calibration, ranges, sigma, tz)
     daily = rolling_7d_avg(rows, rolling_days)
-    out = rows.join(daily, on=[*SERIES, "date"], how="left")
-    return out.select(*ENRICHED_COLUMNS)
+    return rows.join(daily, on=[*SERIES, "date"], how="left").select(*ENRICHED_COLUMNS)

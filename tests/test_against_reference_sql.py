@@ -8,7 +8,7 @@ from oracle import compare
 
 # Publishing jobs write stores and ledgers; they are checked on the smallest
 # sample only.
-PUBLISHING = {"batch_run", "restart_after_failure", "write_partitioned_store", "write_by_date_store",
+PUBLISHING = {"batch_run", "write_partitioned_store", "write_by_date_store",
               "incremental_daily_rollup"}
 
 # Jobs whose output grows with junk timestamps from 1970 (millions of filled
