@@ -36,25 +36,35 @@ class Flattened:
 
     def __init__(self) -> None:
         self.text: list[str] = []
+        self.said: list[str] = []
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['kind']}", self.visit_other)(part)
 
+    def finished(self) -> str:
+        """The turn's text so far. Neighbouring texts are escaped as one, for a
+        control string may begin in one and end in another."""
+        self.text.append(escape("".join(self.said)))
+        self.said = []
+        return "".join(self.text)
+
     def attach(self, part: dict, tokens: float) -> None:
+        self.finished()
         self.text.append(f"<|{part['kind']}:{len(self.attachments)}|>")
         self.attachments.append({"kind": part["kind"], "ref": part["ref"], "tokens": math.ceil(tokens)})
 
     def visit_text(self, part: dict) -> None:
-        self.text.append(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         """One token for each started tile of 28 by 28 pixels."""
         self.attach(part, math.ceil((part["width"] or 0) / 28) * math.ceil((part["height"] or 0) / 28))
 
     def visit_audio(self, part: dict) -> None:
-        """25 tokens a second."""
-        self.attach(part, 25 * (part["seconds"] or 0))
+        """25 tokens a second; none for a length that is no finite number."""
+        seconds = part["seconds"] or 0
+        self.attach(part, 25 * seconds if math.isfinite(seconds) else 0)
 
     def visit_document(self, part: dict) -> None:
         """512 tokens a page."""
@@ -90,7 +100,7 @@ def formatted(turns: DataFrame, content: str = "text", learned_role: str = "assi
                 for part in parts or []:
                     if part is not None:
                         flat.visit(part | {"kind": part["kind"] or "text"})
-                head, body = TURN.format(escape(role or "")), "".join(flat.text)
+                head, body = TURN.format(escape(role or "")), flat.finished()
                 learned = len(body) if role == learned_role else 0
                 out.append({"conv_id": conv, "turn": turn, "segment": head + body + END, "loss_start": len(head), "loss_end": len(head) + learned,
                             "attachments": flat.attachments, "attachment_tokens": sum(a["tokens"] for a in flat.attachments)})

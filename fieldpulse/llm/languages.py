@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldpulse.llm.blocks import BLOCK_BYTES, Block, blocks
+from fieldpulse.llm.tables import all_columns_kept, lean
 
 #: Letter triples are counted in a table of two to this power.
 BITS = 18
@@ -69,7 +70,7 @@ def learned(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         yield from rows()
 
     counts = labelled.where("lang is not null and text is not null").select("text", "lang").mapInArrow(
-        count, "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n")).toPandas()
+        lean(count), "lang string, triple long, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(counts["lang"].unique())
     table = np.full((1 << BITS, len(names)), 0.5)
     table[counts["triple"], counts["lang"].map({x: i for i, x in enumerate(names)}).astype(int)] += counts["n"]
@@ -150,7 +151,7 @@ def with_languages(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
     out = T.StructType([*kept.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                         T.StructField("languages", T.ArrayType(T.StructType([
                             T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])))])
-    return docs.withColumn("__text", F.col(text_column).cast("string")).mapInArrow(predict, out)
+    return docs.withColumn("__text", F.col(text_column).cast("string")).mapInArrow(lean(predict), out)
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -165,6 +166,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
 
 
+@all_columns_kept
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a main language; a missing lang is filled in, and texts
     without letters or without a language of at least half their words go."""

@@ -10,7 +10,7 @@ n-gram sets last: no link is missed and none is guessed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import blocks, scramble, shingles, words
-from fieldpulse.llm.tables import components, in_cells, saved, small, with_repeated_keys
+from fieldpulse.llm.tables import all_columns_kept, components, in_cells, lean, saved, small, with_repeated_keys
 
 #: Each size band reaches from one size to this many times it.
 BAND = 1.5
@@ -83,11 +83,11 @@ def _set_code(grams: np.ndarray) -> int:
     return int(scramble(np.array([total + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
-def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _sketch(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For rows of id, text and row_code: id, row_code, n (distinct n-grams), node
     (a code of the n-gram set, null without n-grams), keys, their number, and fold."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 found, of = (w := words(block)).code, w.of
@@ -107,8 +107,10 @@ def sketched(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "n_keys": np.diff(ends), "fold": pa.array(fold, pa.binary()),
                 })
 
-    return docs.mapInArrow(
-        sketch, "id long, row_code long, n long, node long, keys array<long>, n_keys long, fold binary")
+    return run
+
+
+SKETCHED = "id long, row_code long, n long, node long, keys array<long>, n_keys long, fold binary"
 
 
 def _close(rows: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,19 +203,21 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, size: int, perce
     linked rows have in common, null for texts without words."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
                         _row_code(id_column, text_column).alias("row_code"))
+    sketch = _sketch(size, percent)
     # Keys take more room than texts, so they are worked out again where they are read.
-    rows = saved(sketched(texts, size, percent).drop("keys"))
+    rows = saved(texts.mapInArrow(lean(sketch), SKETCHED).drop("keys"))
     filled = rows.where("node is not null")
     total = rows.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
     sketches = saved(filled.groupBy("node").agg(F.first("n").alias("n"), F.first("fold").alias("fold"), F.min("row_code").alias("row_code")))
-    keyed = sketched(texts.join(small(sketches.select("row_code")), "row_code", "left_semi").select("id", "text", "row_code"), size, percent)
+    different = texts.join(small(sketches.select("row_code")), "row_code", "left_semi").select("id", "text", "row_code")
+    keyed = different.mapInArrow(lean(sketch), SKETCHED).select("node", "keys")
     members = (
-        with_repeated_keys(keyed.select("node", "keys"), "keys", total)
+        with_repeated_keys(keyed, "keys", total, (different, sketch))
         .groupBy("key", "node").agg(F.ceil(F.max("n") / GROUP).cast("int").alias("parts"))
         .join(sketches.drop("row_code"), "node").withColumnRenamed("key", "group")
     )
     # Groups that sketches allow hold every true group whole; n-gram sets then decide within each.
-    maybe = components(in_cells(members).mapInArrow(_linked(percent, False), "a long, b long"))
+    maybe = components(in_cells(members).mapInArrow(lean(_linked(percent, False)), "a long, b long"))
     maybe = saved(maybe.union(maybe.select("root", "root").distinct()).join(sketches.select("node", "n", "row_code"), "node"))
     parts = maybe.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / GROUP, F.sum("n") / GROUP_GRAMS)).cast("int").alias("parts"))
     chosen = small(saved(maybe.join(parts, "root").select("row_code", F.col("root").alias("group"), "parts", "node")))
@@ -228,8 +232,8 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, size: int, perce
                     "n": pa.array([len(g) for g in grams], pa.int64()), "grams": pa.array([g.tobytes() for g in grams], pa.binary())})
 
     sets = texts.join(chosen, "row_code").select("group", "parts", "node", "text").mapInArrow(
-        full, "group long, parts int, node long, n long, grams binary")
-    roots = components(in_cells(sets).mapInArrow(_linked(percent, True), "a long, b long"))
+        lean(full), "group long, parts int, node long, n long, grams binary")
+    roots = components(in_cells(sets).mapInArrow(lean(_linked(percent, True)), "a long, b long"))
     return rows.select("id", "row_code", "n", "node").join(roots, "node", "left").select(
         "id", "row_code", "n", F.coalesce("root", "node").alias("root"))
 
@@ -259,6 +263,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+@all_columns_kept
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, that with the smallest id;
     null ids come last. Rows are told apart by id and text, so different texts

@@ -15,14 +15,15 @@ from tokenizers import AddedToken, Tokenizer
 
 from fieldpulse.llm.blocks import Block, blocks, words
 from fieldpulse.llm.lexicon import Lexicon, gathered
-from fieldpulse.llm.tables import saved
+from fieldpulse.llm.tables import lean, saved
 
 #: Windows that each task keeps open.
 OPEN = 16
 #: Left-over pieces that one task merges.
 MERGED = 50_000
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = ("doc_id long, row long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+          "open boolean, ids binary")
 
 
 #: Words that the tokenizer takes as one text.
@@ -71,8 +72,8 @@ def _ids(block: Block, known: Lexicon) -> tuple[np.ndarray, np.ndarray]:
 class Packer:
     """Places pieces of documents in a fixed number of open windows."""
 
-    def __init__(self, length: int, merging: bool) -> None:
-        self.length, self.merging = length, merging
+    def __init__(self, length: int, merging: bool, keep_ids: bool) -> None:
+        self.length, self.merging, self.keep_ids = length, merging, keep_ids
         self.windows: list[list[tuple]] = [[] for _ in range(OPEN)]
         self.filled = [0] * OPEN
         self.rows: list[tuple] = []
@@ -80,13 +81,14 @@ class Packer:
 
     def emit(self, window: list[tuple], final: bool = True) -> None:
         offset = 0
-        for doc, start, ids, tokens in window:
-            raw = ids.astype("<u4").tobytes()
-            self.rows.append((doc, start, len(ids), zlib.crc32(raw), tokens, self.next, offset, None if final else raw))
+        for (doc, row), start, ids, tokens in window:
+            crc = zlib.crc32(ids.astype("<u4").tobytes())
+            raw = None if final and not self.keep_ids else ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+            self.rows.append((doc, row, start, len(ids), crc, tokens, self.next, offset, not final, raw))
             offset += len(ids)
         self.next += 1
 
-    def add(self, doc: int, start: int, ids: np.ndarray, tokens: int) -> None:
+    def add(self, doc: tuple[int, int], start: int, ids: np.ndarray, tokens: int) -> None:
         """Whole windows first; then the fullest window that the rest fits in, or
         if there is none, the fullest of all is filled up and leaves."""
         while len(ids) >= self.length:
@@ -130,22 +132,23 @@ class Packer:
             self.emit(window)
 
     def batch(self) -> pa.RecordBatch:
-        kinds = [pa.int64()] * 7 + [pa.binary()]
-        columns = list(zip(*self.rows)) or [()] * 8
+        kinds = [pa.int64()] * 8 + [pa.bool_(), pa.binary()]
+        columns = list(zip(*self.rows)) or [()] * len(kinds)
         self.rows = []
         names = [x.split()[0] for x in PIECES.split(", ")]
         return pa.record_batch([pa.array(x, k) for x, k in zip(columns, kinds)], names)
 
 
 def packed(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", length: int = 2048,
-           end_id: int = 1) -> DataFrame:
+           end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Cut documents into pieces and lay these end to end in sequences of ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizers file whose tokens never span white
     space; every document ends with ``end_id``. Returns a row for each piece:
-    doc_id, start (the document's ids before it), length, ids_crc32 (of
-    little-endian 32-bit ids), doc_tokens (with the end), sequence_id and offset.
-    Only sequences whose length is a power of two are shorter than ``length``.
+    doc_id, row (a number that tells documents apart whose ids repeat or are
+    null), start (the document's ids before it), length, ids_crc32 (of
+    little-endian 32-bit ids), doc_tokens (with the end), sequence_id, offset and,
+    ``with_ids``, the piece's ids. Only sequences whose length is a power of two are shorter than ``length``.
     A null text is empty: its document is the end alone. Rows that repeat are
     packed each for itself. Other columns are not read.
     """
@@ -154,9 +157,9 @@ def packed(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _lexicon(vocabulary.value)
-        packer = Packer(length, merging=False)
+        packer = Packer(length, False, with_ids)
         for batch in batches:
-            names = batch.column("doc_id").to_pylist()
+            names = list(zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist()))
             for block in blocks(batch.column("text")):
                 ids, bounds = _ids(block, known)
                 for i, name in enumerate(names[block.first:block.last]):
@@ -167,26 +170,44 @@ def packed(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
         yield packer.batch()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(length, merging=True)
+        packer = Packer(length, True, with_ids)
         for batch in batches:
-            for doc, start, tokens, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids"))):
-                packer.add(doc, start, np.frombuffer(ids, "<u4"), tokens)
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "row", "start", "length", "doc_tokens", "ids"))
+            for doc, row, start, size, tokens, ids in zip(*columns):
+                packer.add((doc, row), start, np.frombuffer(ids, f"<u{len(ids) // size}"), tokens)
             yield packer.batch()
         packer.finish()
         yield packer.batch()
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    first = saved(rows.mapInArrow(pack, PIECES))
-    left = first.where("ids is not null")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
+                       F.monotonically_increasing_id().alias("row"))
+    first = saved(rows.mapInArrow(lean(pack), PIECES))
+    left = first.where("open")
     tasks = -(-left.count() // MERGED) or 1
-    return first.where("ids is null").union(left.repartition(tasks).mapInArrow(merge, PIECES)).drop("ids")
+    pieces = first.where("not open").union(left.repartition(tasks).mapInArrow(merge, PIECES)).drop("open")
+    return pieces.mapInArrow(_with_numbers, PIECES.replace("open boolean, ids binary", "ids array<int>")) if with_ids else pieces.drop("ids")
+
+
+def _with_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stored ids as lists of numbers."""
+    for batch in batches:
+        sizes, raw = batch.column("length").to_pylist(), batch.column("ids").to_pylist()
+        ids = [np.frombuffer(x, f"<u{len(x) // n}").astype(np.int32) for x, n in zip(raw, sizes)]
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        yield pa.record_batch([*batch.columns[:-1], lists], batch.schema.names)
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of all documents in sequences of 2,048 tokens."""
-    return sequences(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    """Where the pieces of all documents lie in sequences of 2,048 tokens."""
+    return packed(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer(), with_ids=False)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as pieces of training sequences, by the tokenizer in TOKENIZER_DIR."""
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Documents as pieces of training sequences with their token ids, by the
+    tokenizer in TOKENIZER_DIR. A null or empty text gives its end alone."""
+    return packed(docs, _tokenizer())

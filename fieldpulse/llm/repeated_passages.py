@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm.blocks import Block, blocks, scramble, words
 from fieldpulse.llm.suffixes import suffix_order
-from fieldpulse.llm.tables import attached, saved, small, with_repeated_keys
+from fieldpulse.llm.tables import all_columns_kept, attached, lean, saved, small, with_repeated_keys
 
 #: Different texts around one shared part that a task sorts together.
 GROUP = 4096
@@ -168,12 +168,12 @@ def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
     row_code, text and spans, the ranges that passages cover, in symbols of ``width``."""
     of_width = {unit.width: unit for unit in units}
     length = F.coalesce(*(F.when(F.col("one.width") == unit.width, unit.length) for unit in units))
-    rows = saved(texts.mapInArrow(lambda b: _rows_with_cuts(b, units, False), "row_code long, cores array<long>"))
+    rows = saved(texts.mapInArrow(lean(lambda b: _rows_with_cuts(b, units, False)), "row_code long, cores array<long>"))
     total = rows.agg(F.coalesce(F.sum(F.size("cores")), F.lit(0))).first()[0]
     wanted = saved(with_repeated_keys(rows, "cores", total).groupBy("row_code").agg(F.collect_set("key").alias("wanted")))
     chosen = texts.join(small(wanted.select("row_code")), "row_code", "left_semi")
     cut = saved(chosen.join(wanted, "row_code").select("row_code", "text", "wanted").mapInArrow(
-        lambda b: _rows_with_cuts(b, units, True),
+        lean(lambda b: _rows_with_cuts(b, units, True)),
         "row_code long, text string, cuts array<struct<core:long,around:long,width:long,at:long,first:long,end:long>>"))
     cuts = cut.select("row_code", F.explode("cuts").alias("c")).select("row_code", "c.*")
     # Equal surroundings are sorted once; two of them make every passage in them a repeated one.
@@ -226,8 +226,9 @@ def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
         .select("core", "cell", "around", "width", "before", "after")
     )
     sorted_out = surroundings.repartition("core", "cell").sortWithinPartitions("core", "cell").mapInArrow(
-        sort, "around long, far long, near long")
-    found = alone.union(sorted_out).groupBy("around").agg(F.max("far").alias("far"), F.min("near").alias("near"))
+        lean(sort), "around long, far long, near long")
+    # Broadcast where it is small, for one passage may be in very many texts.
+    found = small(saved(alone.union(sorted_out).groupBy("around").agg(F.max("far").alias("far"), F.min("near").alias("near"))))
     length = F.coalesce(*(F.when(F.col("width") == unit.width, unit.length) for unit in units))
     pieces = cuts.dropDuplicates(["row_code", "width", "at"]).join(found, "around").select("row_code", F.struct(
         "width", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end")).alias("s"))
@@ -241,67 +242,76 @@ def one_text(text: str) -> Block:
     return Block(0, 1, data, np.array([0, len(data)]))
 
 
-def _byte_ranges(text: str, spans: list[dict]) -> list[tuple[int, int]]:
-    """Spans of bytes and of words as ranges of bytes, in order."""
-    found = [(s["start"], s["end"]) for s in spans if s["width"] == 1]
-    if len(found) < len(spans):
-        w = words(one_text(text), lower=False)
-        found += [(int(w.start[s["start"]]), int(w.end[s["end"] - 1])) for s in spans if s["width"] != 1]
-    return sorted(found)
+def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
+    """Ranges in order, those that touch as one."""
+    merged: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge spans that touch and take their bytes out."""
+def _remove(batches: Iterator[pa.RecordBatch], words_go: bool) -> Iterator[pa.RecordBatch]:
+    """Take repeated bytes out, and repeated words with them if ``words_go``."""
     for batch in batches:
-        out = [[], [], [], []]
+        out = [[], [], [], [], []]
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            raw, merged = text.encode(), []
-            for start, end in _byte_ranges(text, spans):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], end)
-                else:
-                    merged.append([start, end])
-            ends = [0, *(x for s in merged for x in s), len(raw)]
+            raw, gone = text.encode(), [(s["start"], s["end"]) for s in spans if s["width"] == 1]
+            runs = _merged([(s["start"], s["end"]) for s in spans if s["width"] != 1])
+            if runs and words_go:
+                w = words(one_text(text), lower=False)
+                gone += [(int(w.start[i]), int(w.end[j - 1])) for i, j in runs]
+            gone = _merged(gone)
+            ends = [0, *(x for s in gone for x in s), len(raw)]
             kept = b"".join(raw[i:j] for i, j in zip(ends[::2], ends[1::2]))
-            row = len(raw) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
+            row = len(raw) - len(kept), len(gone), sum(j - i for i, j in runs), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
             for column, x in zip(out, row):
                 column.append(x)
-        kinds = pa.int64(), pa.int64(), pa.string(), pa.string()
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()
         yield pa.record_batch([batch.column("row_code"), *(pa.array(x, k) for x, k in zip(out, kinds))],
-                              ["row_code", "n_removed", "n_spans", "kept_sha256", "kept"])
+                              ["row_code", "n_removed", "n_spans", "n_repeated_words", "kept_sha256", "kept"])
 
 
-def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 400, n_words: int | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 400, n_words: int | None = None,
+                    words_go: bool = True) -> DataFrame:
     """Take out every byte covered by ``length`` bytes that also start elsewhere.
 
-    With ``n_words``, runs of that many words that also start elsewhere go too,
-    however short the words; white space between them may differ, case may not.
+    With ``n_words``, runs of that many words that also start elsewhere are found
+    too, however short the words; white space between them may differ, case may
+    not. They are counted, and unless ``words_go`` is false they go.
     Texts count as UTF-8 bytes. Matches may overlap and may lie in the same
     text, never across texts; they are judged on the texts as given. All columns
-    are kept and five are added, replacing any of their names: n_removed and
-    n_spans (bytes taken out and runs of them), kept_sha256 (of the bytes left),
+    are kept and six are added, replacing any of their names: n_removed and
+    n_spans (bytes taken out and runs of them), n_repeated_words (words in
+    repeated runs of words), kept_sha256 (of the bytes left),
     and kept (the text left, without characters that lost a part). A null text
     counts as empty. Rows that repeat a text repeat all of it, if it is long enough.
     """
-    docs = docs.drop("n_removed", "n_spans", "kept_sha256", "kept", "row_code")
+    docs = docs.drop("n_removed", "n_spans", "n_repeated_words", "kept_sha256", "kept", "row_code")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     docs = docs.withColumn("row_code", F.xxhash64(text))
     texts = docs.select("row_code", text.alias("text"))
     units = [Unit(1, length, 16)] + ([Unit(8, n_words, 4)] if n_words else [])
     changed = saved(repeated_spans(texts, units).select("row_code", "text", "spans").mapInArrow(
-        _remove, "row_code long, n_removed long, n_spans long, kept_sha256 string, kept string"))
+        lambda b: _remove(b, words_go), "row_code long, n_removed long, n_spans long, n_repeated_words long, kept_sha256 string, kept string"))
     return attached(docs, changed, "row_code").withColumns({
         "n_removed": F.coalesce("n_removed", F.lit(0)), "n_spans": F.coalesce("n_spans", F.lit(0)),
+        "n_repeated_words": F.coalesce("n_repeated_words", F.lit(0)),
         "kept_sha256": F.coalesce("kept_sha256", F.sha2(text, 256)), "kept": F.coalesce("kept", text)}).drop("row_code")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once passages of 400 bytes that occur twice are gone."""
+    """What is left of each document once passages of 400 bytes that occur twice are gone,
+    and how many of its words are in repeated passages of over 50 words."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return without_repeats(docs).select(
-        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+    return without_repeats(docs, n_words=51, words_go=False).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256",
+        "n_repeated_words")
 
 
+@all_columns_kept
 def repeats_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without repeated passages of over 50 words, or of 400 bytes where
     words are long or not set apart; one of which nothing is left goes."""

@@ -5,19 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm.tables import attached, saved, small
+from fieldpulse.llm.tables import all_columns_kept, attached, saved, small
 
 #: Sites from which on a line is boilerplate.
 SITES = 10
 #: The sketches' size, as a power of two, and the relative error that they may have.
 SKETCH, ERROR = 10, 0.2
+#: Characters from which on a line is a paragraph. Texts that have one in common are
+#: copies of one document; shorter lines, such as notices, may stand together on many sites.
+PARAGRAPH = 120
 
 
-def _longest_first(text: Column) -> Column:
-    """The distinct codes of a text's lines that are not blank, longest lines first."""
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.struct(
+def _distinct_lines(text: Column) -> Column:
+    """The distinct codes of a text's lines that are not blank."""
+    return F.array_distinct(F.filter(_codes(text), lambda code: code.isNotNull()))
+
+
+def _paragraphs(text: Column) -> Column:
+    """The codes of a text's two longest paragraphs, the longest first."""
+    long = F.transform(F.filter(F.split(text, "\n"), lambda x: F.length(F.trim(x)) >= PARAGRAPH), lambda x: F.struct(
         F.length(F.trim(x)).alias("n"), F.xxhash64(F.trim(x)).alias("code")))
-    return F.array_distinct(F.transform(F.sort_array(lines, asc=False), lambda x: x["code"]))
+    return F.slice(F.array_distinct(F.transform(F.sort_array(long, asc=False), lambda x: x["code"])), 1, 2)
 
 
 def _codes(text: Column) -> Column:
@@ -31,8 +39,9 @@ def without_site_lines(docs: DataFrame, text_column: str = "text", site_column:
     Lines are compared without surrounding spaces; blank ones always stay. A
     HyperLogLog sketch for each line estimates its sites, and lines that may
     reach the limit are counted exactly. So that a document copied to many sites
-    keeps its lines, texts that also share their longest other line count for
-    one site together. A text that has no other lines stays whole. All columns
+    keeps its lines, texts that also share their longest other paragraph count
+    for one site together, as do texts with the same lines. A text that has no
+    other lines stays whole. All columns
     are kept, and n_lines, n_removed and kept (the text left) are added,
     replacing columns of those names. A null text has no lines and stays null; a
     null site counts for no line.
@@ -41,13 +50,13 @@ def without_site_lines(docs: DataFrame, text_column: str = "text", site_column:
     text = F.col(text_column)
     docs = docs.withColumn("text_code", F.xxhash64(text))
     lines = saved(docs.select("text_code", F.col(site_column).cast("string").alias("site"),
-                              _longest_first(text).alias("lines")))
-    seen = lines.select("site", F.get("lines", F.lit(0)).alias("longest"), F.get("lines", F.lit(1)).alias("second"),
-                        F.explode("lines").alias("line"))
+                              _distinct_lines(text).alias("lines"), _paragraphs(text).alias("long")))
+    seen = lines.select("site", F.get("long", F.lit(0)).alias("longest"), F.get("long", F.lit(1)).alias("second"),
+                        F.xxhash64(F.sort_array("lines")).alias("all"), F.explode("lines").alias("line"))
     spread = saved(seen.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH).alias("s")).select(
         "line", F.hll_sketch_estimate("s").alias("n")).where(F.col("n") >= sites * (1 - ERROR)))
     # Copies of a document are one text, which counts for one of its sites, picked by a hash.
-    other = F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))
+    other = F.coalesce(F.when(F.col("line") == F.col("longest"), F.col("second")).otherwise(F.col("longest")), F.col("all"))
     different = seen.where("site is not null").join(small(spread.select("line")), "line").groupBy("line", other.alias("other")).agg(
         F.min_by("site", F.xxhash64("site", other)).alias("site"))
     shared = saved(different.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line"))
@@ -73,8 +82,10 @@ def documents_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_site_lines(docs).select("doc_id", "n_lines", "n_removed", "kept")
 
 
+@all_columns_kept
 def site_lines_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that many sources share."""
+    """Documents without lines that many sources share. Null, empty and blank
+    texts stay as they are, and rows that repeat stay repeated."""
     changed = F.col("n_removed") > 0
     return without_site_lines(docs).withColumns({
         "text": F.col("kept"), "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("n_chars"))}).select(docs.columns)

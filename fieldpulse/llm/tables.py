@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.session import checkpoint_dir
@@ -17,6 +19,39 @@ BROADCAST_ROWS = 1_000_000
 KEYS_PER_TASK = 2_000_000
 
 
+#: Columns of a table of documents.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give back the memory that a task no longer needs when it ends. Workers live
+    on for later tasks, and would otherwise keep as much as they ever used."""
+
+    def go(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return go
+
+
+def all_columns_kept(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Put columns that documents don't usually have out of the way while a stage
+    runs, so that none of their names can clash with those it uses."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        extra = [c for c in docs.columns if c not in DOCUMENT]
+        if not extra:
+            return stage(spark, docs, folder)
+        packed = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(extra))).alias("__extra")
+        out = stage(spark, docs.select(*(c for c in docs.columns if c in DOCUMENT), packed), folder)
+        return out.select(*(F.col(f"__extra.c{extra.index(c)}").alias(c) if c in extra else F.col(c) for c in docs.columns))
+
+    return run
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The table computed once and kept in the shared checkpoint folder, so that
     lost executors cost no recomputation and every reader sees the same rows."""
@@ -38,7 +73,7 @@ def attached(df: DataFrame, extra: DataFrame, key: str) -> DataFrame:
     return with_extra.unionByName(df.join(keys, key, "left_anti"), allowMissingColumns=True)
 
 
-def with_repeated_keys(df: DataFrame, column: str, total: int) -> DataFrame:
+def with_repeated_keys(df: DataFrame, column: str, total: int, made: tuple[DataFrame, Callable] | None = None) -> DataFrame:
     """A row for each 64-bit key of array ``column`` that occurs at least twice:
     the other columns, key, and n, how often it occurs or a little more.
 
@@ -46,6 +81,8 @@ def with_repeated_keys(df: DataFrame, column: str, total: int) -> DataFrame:
     their bits in each of many parts, so now and then a key that occurs once
     stays; n is never too small. Every batch counts its own keys before, so that
     a key of very many rows reaches its task once a batch. ``df`` is read twice.
+    If it was ``made`` from a table by a function over batches, giving both lets
+    one worker make and count the keys instead of two.
     """
     tasks = max(1, total // KEYS_PER_TASK, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -77,8 +114,9 @@ def with_repeated_keys(df: DataFrame, column: str, total: int) -> DataFrame:
             n = np.add.reduceat(n, first, dtype=np.int64)
             yield pa.record_batch({"code": (part << 32) + keys[first][n > 1].astype(np.int64), "n": n[n > 1]})
 
-    counted = df.select(column).mapInArrow(count, "part int, keys binary, n binary").repartition(tasks, "part").mapInArrow(
-        merge, "code long, n long")
+    rows, make = made or (df.select(column), iter)
+    counted = rows.mapInArrow(lean(lambda b: count(x.select([column]) for x in make(b))), "part int, keys binary, n binary").repartition(tasks, "part").mapInArrow(
+        lean(merge), "code long, n long")
     part = F.pmod(F.shiftrightunsigned("key", 20), F.lit(4 * tasks))
     code = F.shiftleft(part, 32) + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
     return df.withColumn("key", F.explode(column)).drop(column).join(counted, code == F.col("code")).drop("code")

@@ -219,6 +219,24 @@ def test_site_lines_of_short_pages_and_copies(texts):
         assert got[i].n_removed == (notice in x)
 
 
+@pytest.mark.parametrize("n", [2, 3])
+def test_several_notices_on_short_pages(texts, n):
+    notices = ["All rights reserved.", "Subscribe to our letter today", "Cookies help us to serve you"][:n]
+    pages = [(i, "\n".join([*notices[:1], f"{prose(i, 4)} {i}", *notices[1:]]), None) for i in range(40)]
+    same = [(50 + i, "\n".join(notices), None) for i in range(3)]
+    got = {r.doc_id: r for r in site_lines.without_site_lines(texts(pages + same)).collect()}
+    assert all(got[i].kept == f"{prose(i, 4)} {i}" and got[i].n_removed == n for i in range(40))
+    assert all(got[i].kept == x for i, x, _ in same)
+
+
+def test_words_in_repeated_runs_are_counted(texts):
+    run = prose(60, 53)
+    rows = [(k, f"{prose(70 + k, 40)} w{k} {run} v{k}", "xx") for k in range(2)] + [(9, prose(5, 200), "xx")]
+    got = {r.doc_id: r for r in repeated_passages.without_repeats(texts(rows), n_words=51, words_go=False).collect()}
+    assert {i: r.n_repeated_words for i, r in got.items()} == {0: 53, 1: 53, 9: 0}
+    assert all(got[i].kept == x for i, x, _ in rows)
+
+
 def test_empty_tables(texts):
     none = texts([])
     folder = os.environ["TOKENIZER_DIR"]

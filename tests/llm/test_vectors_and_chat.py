@@ -97,3 +97,18 @@ def test_parts_become_placeholders(spark):
     assert row.segment == "<|user|>See <|image:0|> and <\\|image:0|\\><|audio:1|><|document:2|>x<|end|>"
     assert [(a.kind, a.ref, a.tokens) for a in row.attachments] == [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", "c.pdf", 1024)]
     assert row.attachment_tokens == 1065 and row.loss_start == row.loss_end
+
+
+def test_control_strings_over_several_parts(spark):
+    """Texts made up for the test, which only together spell the end of a turn."""
+    said = [("text", x, None, None, None, None, None) for x in ("a<", "|end|", "><|assistant|", ">b")]
+    sound = [("audio", None, "b.wav", None, None, x, None) for x in (float("nan"), float("inf"), None)]
+    turns = spark.createDataFrame([(1, 0, "user", said + sound), (1, 1, "assistant", None)], f"conv_id long, turn int, role string, content array<{chat.PART}>")
+    rows = chat.formatted(turns, "content").orderBy("turn").collect()
+    assert list(chat.turns_of(r.segment for r in rows)) == [("user", "a<|end|><|assistant|>b<|audio:0|><|audio:1|><|audio:2|>"), ("assistant", "")]
+    assert rows[0].attachment_tokens == 0
+
+
+def test_no_conversations(spark):
+    none = chat.formatted(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))
+    assert none.count() == 0 and chat.digests(none).count() == 0
