@@ -59,19 +59,19 @@ def _keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """A key for each segment in the text's own band and in those bands above
     that hold partners within the allowed difference.
 
-    A layout has some spare segments, in which linked texts agree too. Where a
-    text has no more empty segments than that, one that agrees is not empty, and
-    the empty ones, which unrelated texts share, give no keys.
+    Linked texts agree in all segments but those that their difference can reach.
+    Where a text has fewer empty segments than that, one that agrees is not empty,
+    and the empty ones, which unrelated texts share, give no keys.
     """
     n = len(grams)
     band = own = int(np.log(n) / np.log(BAND) + 1e-9)
     keys = []
     while band == own or n * 100 >= percent * int(BAND**band):
         different = _allowed(2 * int(BAND ** (band + 1)) + 2, percent)
-        spare = different // 20 + 2
-        codes = _segment_codes(grams, different + 1 + spare)
+        codes = _segment_codes(grams, different + different // 20 + 3)
+        agree = len(codes) - min(different, _allowed(n + n * 100 // percent, percent))
         label = np.arange(len(codes), dtype=np.uint64) + np.uint64(band << 40)
-        some = codes != 0 if np.count_nonzero(codes == 0) <= spare else slice(None)
+        some = codes != 0 if np.count_nonzero(codes == 0) < agree else slice(None)
         keys.append(scramble(scramble(label) ^ codes)[some])
         band += 1
     return np.unique(np.concatenate(keys))
