@@ -46,12 +46,13 @@ def _segments(grams: np.ndarray, count: int) -> np.ndarray:
 
 
 def _segment_codes(grams: np.ndarray, count: int) -> np.ndarray:
-    """Codes of ``count`` segments with a million parity bits each: the codes of
-    the bits that are set, all combined. ``grams`` are sorted."""
+    """Codes of ``count`` segments with 2**32 parity bits each, so many that single
+    n-grams of unrelated texts don't meet in one: the codes of the bits that are
+    set, all combined. ``grams`` are sorted."""
     codes = np.zeros(count, np.uint64)
     place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    codes[place[first]] = np.bitwise_xor.reduceat(scramble((grams & np.uint64(0xFFFFF)) + np.uint64(1)), first)
+    codes[place[first]] = np.bitwise_xor.reduceat(scramble((grams & np.uint64(0xFFFFFFFF)) + np.uint64(1)), first)
     return codes
 
 
