@@ -22,8 +22,8 @@ from fieldpulse.llm.tables import all_columns_kept, components, in_cells, lean,
 
 #: Each size band reaches from one size to this many times it.
 BAND = 1.5
-#: Words of 64 bits in the folded sketch.
-FOLD = 8
+#: Words of 64 bits in the folded sketch. It tells texts of up to some 5,000 n-grams apart.
+FOLD = 32
 #: Texts of one group that a task compares with each other at a time.
 GROUP = 4096
 #: N-grams that the texts of such a block may have together.
