@@ -119,7 +119,8 @@ def with_repeated_keys(df: DataFrame, column: str, total: int, made: tuple[DataF
         lean(merge), "code long, n long")
     part = F.pmod(F.shiftrightunsigned("key", 20), F.lit(4 * tasks))
     code = F.shiftleft(part, 32) + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
-    return df.withColumn("key", F.explode(column)).drop(column).join(counted, code == F.col("code")).drop("code")
+    # Few keys occur twice; while they are few enough to broadcast, the others are never shuffled.
+    return df.withColumn("key", F.explode(column)).drop(column).join(small(saved(counted)), code == F.col("code")).drop("code")
 
 
 def in_cells(df: DataFrame) -> DataFrame:
