@@ -454,8 +454,42 @@ def sensor_fleet_coverage(spark, folder):
     """Share of the fleet that reports each type, hour by hour."""
     from fieldpulse.operators.fleet import sensor_fleet_coverage as coverage
 
-    file_date = F.try_to_date(F.regexp_extract("file_name", r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
-    return coverage(with_instant(readings(spark, folder)), area(spark, folder).files, file_date)
+    return coverage(with_instant(readings(spark, folder)), area(spark, folder).files, _file_date())
+
+
+def _file_date():
+    """The UTC date that a landed file's name starts with."""
+    return F.try_to_date(F.regexp_extract("file_name", r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def overlapping_outages(spark, folder):
+    """Outages that sensors on one gateway share, which point to the gateway or its power."""
+    from fieldpulse.operators.fleet import overlapping_outages as overlaps
+
+    return overlaps(with_instant(readings(spark, folder)), area(spark, folder).files, _file_date())
+
+
+def latest_humidity_per_temperature(spark, folder):
+    """Each temperature reading with the sensor's latest humidity of the hour before it."""
+    from fieldpulse.operators.joint import latest_humidity_per_temperature as latest
+
+    return latest(with_instant(calibrated_clean(spark, folder)))
+
+
+def level_shifts(spark, folder):
+    """Days on which a series moved to a new level, as after a swap of the unit."""
+    from fieldpulse.operators.levels import level_shifts as shifts
+
+    return shifts(timeseries.daily_series_avg(enriched_rows(spark, folder)))
+
+
+def daily_quantile_sketches(spark, folder):
+    """Weekly percentiles per type, from stored daily summaries alone."""
+    from fieldpulse.sinks.summaries import add_summaries, read_summaries, rolling_percentiles
+
+    path = work_dir(spark, "summaries")
+    add_summaries(flagged_clean(spark, folder), path, batch_id=0)
+    return rolling_percentiles(read_summaries(spark, path))
 
 
 def gateway_peer_drift(spark, folder):

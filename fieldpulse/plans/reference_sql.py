@@ -427,6 +427,34 @@ SELECT sensor_id, reading_type, date, count(*) FILTER (old IS DISTINCT FROM new)
   avg({CALIBRATED.replace('value', 'old', 1)}) AS published_mean, avg({CALIBRATED.replace('value', 'new', 1)}) AS restated_mean
 FROM k GROUP BY ALL HAVING changed_readings > 0"""
 
+LATEST_HUMIDITY_PER_TEMPERATURE_SQL = f"""WITH {_CAL},
+t AS (SELECT *, {_instant('timestamp')} AS ts FROM cal),
+h AS (
+  SELECT sensor_id, ts, first(value_calibrated ORDER BY source_file, file_row) AS v
+  FROM t WHERE reading_type = 'humidity' AND ts IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT t.*, h.v, h.ts AS hts FROM t ASOF LEFT JOIN h ON t.sensor_id = h.sensor_id AND t.ts >= h.ts
+  WHERE t.reading_type = 'temperature' AND t.ts IS NOT NULL)
+SELECT source_file, file_row, sensor_id, ts AS ts_utc, value_calibrated AS temperature,
+  CASE WHEN hts >= ts - INTERVAL 1 HOUR THEN v END AS humidity, CASE WHEN hts >= ts - INTERVAL 1 HOUR THEN hts END AS humidity_ts_utc
+FROM p"""
+
+OVERLAPPING_OUTAGES_SQL = f"""WITH d AS (
+  SELECT min(try_cast(left(file_name, 10) AS DATE)) AS low, max(try_cast(left(file_name, 10) AS DATE)) AS high FROM landing_files),
+r AS (
+  SELECT DISTINCT gateway_id, sensor_id, date_trunc('hour', {_instant('timestamp')}) AS h
+  FROM readings JOIN landing_files ON file_name = source_file WHERE regexp_full_match(sensor_id, 'sensor_[0-9]+')),
+g AS (
+  SELECT gateway_id, sensor_id, h AS until, lag(h) OVER (PARTITION BY gateway_id, sensor_id ORDER BY h) AS since
+  FROM r, d WHERE CAST(h AS DATE) BETWEEN low AND high),
+o AS (
+  SELECT gateway_id, sensor_id, since + INTERVAL 1 HOUR AS s, until - INTERVAL 1 HOUR AS e
+  FROM g WHERE until > since + INTERVAL 1 HOUR)
+SELECT gateway_id, a.sensor_id AS sensor_a, a.s AS start_a, b.sensor_id AS sensor_b, b.s AS start_b,
+  greatest(a.s, b.s) AS overlap_start, least(a.e, b.e) AS overlap_end,
+  date_diff('hour', greatest(a.s, b.s), least(a.e, b.e)) + 1 AS overlap_hours
+FROM o a JOIN o b USING (gateway_id) WHERE a.sensor_id < b.sensor_id AND a.s <= b.e AND b.s <= a.e"""
+
 _LISTED = "SELECT * FROM landing_files WHERE suffix(file_name, '.parquet')"
 
 _AUDIT = f"""
@@ -659,6 +687,8 @@ BY_JOB = {
     "retry_file_changes": RETRY_FILE_CHANGES_SQL,
     "gateway_peer_drift": GATEWAY_PEER_DRIFT_SQL,
     "restate_daily_means": RESTATE_DAILY_MEANS_SQL,
+    "latest_humidity_per_temperature": LATEST_HUMIDITY_PER_TEMPERATURE_SQL,
+    "overlapping_outages": OVERLAPPING_OUTAGES_SQL,
     "run_file_summary": RUN_FILE_SUMMARY_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "write_partitioned_store": WRITE_PARTITIONED_STORE_SQL,
