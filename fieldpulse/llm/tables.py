@@ -15,6 +15,8 @@ from fieldpulse.session import checkpoint_dir
 
 #: A table of a few numbers a row is broadcast up to this many rows, some 30 MB.
 BROADCAST_ROWS = 1_000_000
+#: Bits of the bitmap that holds back keys which occur once, 16 MB at any size of the input.
+SIEVE_BITS = 2**27
 #: Keys that one task counts at a time.
 KEYS_PER_TASK = 2_000_000
 
@@ -73,6 +75,30 @@ def attached(df: DataFrame, extra: DataFrame, key: str) -> DataFrame:
     return with_extra.unionByName(df.join(keys, key, "left_anti"), allowMissingColumns=True)
 
 
+def _sieve(codes: DataFrame) -> np.ndarray:
+    """A bitmap of SIEVE_BITS bits in which those given by the last bits of each code are set."""
+    bits = codes.select(F.col("code").bitwiseAND(F.lit(SIEVE_BITS - 1)).alias("bit"))
+    # Spark's bitmaps have 4,096 bytes.
+    pieces = bits.select(F.shiftright("bit", 15).alias("piece"), F.col("bit").bitwiseAND(F.lit(32767)).alias("bit"))
+    found = np.zeros((SIEVE_BITS >> 15, 4096), np.uint8)
+    for piece, bitmap in pieces.repartition("piece").groupBy("piece").agg(F.bitmap_construct_agg("bit")).collect():
+        found[piece] = np.frombuffer(bitmap, np.uint8)
+    return found.ravel()
+
+
+def _sifted(batch: pa.RecordBatch, column: str, sieve: np.ndarray) -> pa.RecordBatch:
+    """The batch without those keys in its lists that the bitmap doesn't have."""
+    lists = batch.column(column)
+    keys = lists.flatten().to_numpy(zero_copy_only=False)
+    bit = keys & (SIEVE_BITS - 1)
+    some = (sieve[bit >> 3] >> (bit & 7)) & 1 == 1
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    before = np.concatenate([[0], np.cumsum(some)])
+    ends = before[np.concatenate([[0], np.cumsum(lengths)])]
+    left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[some], pa.int64()))
+    return pa.record_batch({c: left if c == column else batch.column(c) for c in batch.schema.names})
+
+
 def with_repeated_keys(df: DataFrame, column: str, total: int, made: tuple[DataFrame, Callable] | None = None) -> DataFrame:
     """A row for each 64-bit key of array ``column`` that occurs at least twice:
     the other columns, key, and n, how often it occurs or a little more.
@@ -119,8 +145,14 @@ def with_repeated_keys(df: DataFrame, column: str, total: int, made: tuple[DataF
         lean(merge), "code long, n long")
     part = F.pmod(F.shiftrightunsigned("key", 20), F.lit(4 * tasks))
     code = F.shiftleft(part, 32) + F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
-    # Few keys occur twice; while they are few enough to broadcast, the others are never shuffled.
-    return df.withColumn("key", F.explode(column)).drop(column).join(small(saved(counted)), code == F.col("code")).drop("code")
+    # Few keys occur twice. They are broadcast while they are few enough; else a bitmap
+    # of them, which has a fixed size, holds back most others before the shuffle.
+    repeated = saved(counted)
+    if repeated.count() > BROADCAST_ROWS:
+        sieve = df.sparkSession.sparkContext.broadcast(_sieve(repeated))
+        names, (rows, make) = df.columns, made or (df, iter)
+        df = rows.mapInArrow(lean(lambda b: (_sifted(x.select(names), column, sieve.value) for x in make(b))), df.schema)
+    return df.withColumn("key", F.explode(column)).drop(column).join(small(repeated), code == F.col("code")).drop("code")
 
 
 def in_cells(df: DataFrame) -> DataFrame:
