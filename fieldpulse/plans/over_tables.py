@@ -507,3 +507,26 @@ def restate_daily_means(spark, folder):
 def run_file_summary(spark, folder):
     """What a batch run does with each listed file and its rows."""
     return _run_file_summary(area(spark, folder), ledger(spark, folder))
+
+
+def recover_quarantined_files(spark, folder):
+    """Readings of new files that were set aside only because their columns drifted."""
+    from fieldpulse.sources.recovery import recover_quarantined_files as recover
+
+    path = work_dir(spark, "ledger")
+    append_ledger(path, ledger(spark, folder))
+    return recover(area(spark, folder), path, work_dir(spark, "recovered"))
+
+
+def late_file_impact(spark, folder):
+    """Stored dates that late files reopen, by run: the daily figures to rebuild."""
+    from fieldpulse.plans.impact import late_file_impact as impact
+
+    return impact(area(spark, folder), ledger(spark, folder))
+
+
+def harmonise_readings(spark, folder):
+    """Readings with repaired sensor ids, types and soil units, each instant once."""
+    from fieldpulse.operators.harmonise import harmonise_readings as harmonise
+
+    return harmonise(readings(spark, folder))

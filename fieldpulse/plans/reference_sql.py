@@ -629,6 +629,62 @@ batch AS (SELECT * FROM readings WHERE source_file IN (SELECT file_name FROM aud
     "FROM readings", "FROM batch"
 ) + ")"
 
+RECOVER_QUARANTINED_FILES_SQL = f"""WITH {_AUDIT},
+good AS (
+  SELECT file_name, list_contains(names, 'battery_level') AS has_battery FROM audit
+  WHERE reason = 'schema_mismatch' AND row_count = rows_found
+    AND list_has_all(names, ['sensor_id', 'timestamp', 'reading_type', 'value']))
+SELECT sensor_id, timestamp, reading_type, value, CASE WHEN has_battery THEN battery_level END AS battery_level,
+  source_file, file_row
+FROM readings JOIN good ON file_name = source_file"""
+
+LATE_FILE_IMPACT_SQL = f"""WITH {_AUDIT},
+starts AS (SELECT run_id, min(committed_at) AS start FROM file_ledger GROUP BY run_id),
+firsts AS (SELECT file_name, arg_min(run_id, (committed_at, run_id)) AS run_id FROM file_ledger GROUP BY file_name),
+files AS (
+  SELECT file_name, run_id, start FROM firsts JOIN starts USING (run_id)
+  UNION ALL SELECT file_name, NULL, 'infinity'::TIMESTAMPTZ FROM audit WHERE reason IS NULL),
+ranked AS (
+  SELECT r.*, f.run_id, f.start, row_number() OVER (
+    PARTITION BY f.run_id, sensor_id, timestamp, reading_type ORDER BY source_file, file_row) AS nth
+  FROM readings r JOIN files f ON f.file_name = r.source_file),
+stored AS (
+  SELECT run_id, start, source_file, CAST({_instant('timestamp')} + INTERVAL 330 MINUTE AS DATE) AS date
+  FROM ranked WHERE nth = 1 AND sensor_id IS NOT NULL AND timestamp IS NOT NULL AND reading_type IS NOT NULL
+    AND value IS NOT NULL AND NOT isnan(value)),
+late AS ({LATE_FILE_REPORT_SQL})
+SELECT run_id, date, count(DISTINCT source_file) AS late_files, count(*) AS late_rows
+FROM stored s
+WHERE date IS NOT NULL AND source_file IN (SELECT file_name FROM late)
+  AND start > (SELECT min(e.start) FROM stored e WHERE e.date = s.date)
+GROUP BY run_id, date"""
+
+
+def _plain(c: str) -> str:
+    """Without ASCII white space at the ends, A-Z lower-cased."""
+    space = " || ".join(f"chr({n})" for n in (9, 10, 11, 12, 13, 32))
+    return f"translate(trim({c}, {space}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+HARMONISE_READINGS_SQL = f"""WITH split AS (
+  SELECT *, list_distinct(string_split({_plain('sensor_id')}, '|')) AS ids, {_plain('reading_type')} AS kind FROM readings),
+named AS (
+  SELECT CASE WHEN len(ids) = 1 AND regexp_full_match(ids[1], 'sensor_[0-9]+') THEN ids[1] ELSE sensor_id END AS sensor_id,
+    timestamp, CASE WHEN kind IN ('temperature', 'humidity', 'soil_moisture', 'light_intensity', 'battery_level')
+      THEN kind ELSE reading_type END AS reading_type,
+    value, battery_level, source_file, file_row, {_instant('timestamp')} AS ts_utc
+  FROM split),
+wet AS (
+  SELECT sensor_id FROM named WHERE reading_type = 'soil_moisture' AND NOT isnan(value)
+  GROUP BY sensor_id HAVING median(value) > 1.5)
+SELECT sensor_id, timestamp, reading_type,
+  CASE WHEN reading_type = 'soil_moisture' AND sensor_id IN (SELECT sensor_id FROM wet WHERE sensor_id IS NOT NULL)
+    THEN value / 100 ELSE value END AS value, battery_level, source_file, file_row, ts_utc
+FROM named
+QUALIFY row_number() OVER (PARTITION BY sensor_id, reading_type, ts_utc, CASE WHEN ts_utc IS NULL THEN timestamp END
+  ORDER BY source_file, file_row) = 1"""
+
+
 # Job name -> reference SQL, for the jobs that have one.
 BY_JOB = {
     "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
@@ -695,4 +751,7 @@ BY_JOB = {
     "write_by_date_store": WRITE_BY_DATE_STORE_SQL,
     "batch_run": BATCH_RUN_SQL,
     "incremental_daily_rollup": INCREMENTAL_DAILY_ROLLUP_SQL,
+    "recover_quarantined_files": RECOVER_QUARANTINED_FILES_SQL,
+    "late_file_impact": LATE_FILE_IMPACT_SQL,
+    "harmonise_readings": HARMONISE_READINGS_SQL,
 }
