@@ -530,3 +530,16 @@ def harmonise_readings(spark, folder):
     from fieldpulse.operators.harmonise import harmonise_readings as harmonise
 
     return harmonise(readings(spark, folder))
+
+
+def upsert_corrections(spark, folder):
+    """Each reading at its latest known value, after one run over the files that
+    landed in the first half of the time and one over the others."""
+    from fieldpulse.sinks.latest import latest_readings, upsert_new_files
+
+    landed, store, committed = area(spark, folder), work_dir(spark, "latest"), work_dir(spark, "ledger")
+    first, last = landed.files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if first is not None:
+        upsert_new_files(landed, store, committed, until=first + (last - first) / 2)
+    upsert_new_files(landed, store, committed)
+    return latest_readings(spark, store, committed)

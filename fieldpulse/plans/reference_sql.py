@@ -659,6 +659,20 @@ WHERE date IS NOT NULL AND source_file IN (SELECT file_name FROM late)
   AND start > (SELECT min(e.start) FROM stored e WHERE e.date = s.date)
 GROUP BY run_id, date"""
 
+UPSERT_CORRECTIONS_SQL = f"""WITH {_AUDIT.replace(" WHERE file_name NOT IN (SELECT file_name FROM file_ledger)", "")},
+ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY sensor_id, timestamp, reading_type
+    ORDER BY landed_at DESC, source_file DESC, file_row DESC) AS nth
+  FROM readings r JOIN audit ON file_name = source_file
+  WHERE reason IS NULL AND sensor_id IS NOT NULL AND timestamp IS NOT NULL AND reading_type IS NOT NULL
+    AND value IS NOT NULL AND NOT isnan(value)),
+cal AS (SELECT *, {CALIBRATED} AS value_calibrated FROM ranked WHERE nth = 1)
+SELECT sensor_id, timestamp, reading_type, value, battery_level, source_file, file_row, value_calibrated,
+  coalesce(value_calibrated < {LOW} OR value_calibrated > {HIGH}, false) AS anomalous_reading,
+  CAST({_instant('timestamp')} + INTERVAL 330 MINUTE AS DATE) AS date
+FROM cal"""
+
+
 
 def _plain(c: str) -> str:
     """Without ASCII white space at the ends, A-Z lower-cased."""
@@ -754,4 +768,5 @@ BY_JOB = {
     "recover_quarantined_files": RECOVER_QUARANTINED_FILES_SQL,
     "late_file_impact": LATE_FILE_IMPACT_SQL,
     "harmonise_readings": HARMONISE_READINGS_SQL,
+    "upsert_corrections": UPSERT_CORRECTIONS_SQL,
 }
