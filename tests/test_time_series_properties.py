@@ -43,3 +43,16 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(f"f{i:05d}",) for i in range(997)], "name string").repartition(13)
     ranked = global_rank(df, "name", "r").orderBy("name").collect()
     assert [r.r for r in ranked] == list(range(1, 998))
+
+
+def test_calendar_of_a_wrong_clock_is_joined_by_days(spark):
+    # Made-up readings; the first one's clock stood at the start of 1970.
+    df = spark.createDataFrame(
+        [("s", None, "1970-01-01T23:10:00Z"), ("s", None, "2025-09-01T00:20:00Z"), ("s", None, "2025-09-01T00:50:00Z")],
+        "sensor_id string, reading_type string, timestamp string")
+    out = ts.hourly_coverage(df)
+    assert [str(r.hour_utc) for r in out.where("matched").orderBy("hour_utc").collect()] == ["1970-01-01 23:00:00", "2025-09-01 00:00:00"]
+    assert out.count() == ts.hourly_gaps(df).first().expected_hours
+    # Hours come after the join, so none of them is shuffled.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("greatest(") < plan.index("Join")
