@@ -34,3 +34,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(df)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "value" not in schema and "battery_level" not in schema
+
+
+def test_tasks_read_small_parts_of_files(spark, data_dir):
+    setting = "spark.sql.files.maxPartitionBytes"
+    try:
+        for before, after in (("128m", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(setting, before)
+            over_tables.readings(spark, f"{data_dir}/sf0.001")
+            assert spark.conf.get(setting).rstrip("b") == after
+    finally:
+        spark.conf.unset(setting)
