@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpulse.session import checkpoint_dir
@@ -56,8 +57,14 @@ def all_columns_kept(stage: Callable[[SparkSession, DataFrame, str], DataFrame])
 
 def saved(df: DataFrame) -> DataFrame:
     """The table computed once and kept in the shared checkpoint folder, so that
-    lost executors cost no recomputation and every reader sees the same rows."""
+    lost executors cost no recomputation and every reader sees the same rows.
+
+    Spark deletes shuffled rows and checkpoints that nothing refers to only when
+    its driver collects garbage, which a large heap puts off until disks are full.
+    So what earlier steps left behind goes first."""
     checkpoint_dir(df.sparkSession)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 
@@ -67,12 +74,15 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def attached(df: DataFrame, extra: DataFrame, key: str) -> DataFrame:
+def attached(df: DataFrame, extra: DataFrame, key: str, others: dict[str, Column] | None = None) -> DataFrame:
     """Left join of wide rows with a saved table that has some of their keys, each
-    once. Only the rows with such a key are shuffled while the keys are few."""
+    once. Only the rows with such a key are shuffled while the keys are few.
+
+    ``others`` gives columns of ``extra`` for rows without such a key. What only
+    these need, such as a text, isn't shuffled."""
     keys = small(extra.select(key))
     with_extra = df.join(keys, key, "left_semi").join(extra, key)
-    return with_extra.unionByName(df.join(keys, key, "left_anti"), allowMissingColumns=True)
+    return with_extra.unionByName(df.join(keys, key, "left_anti").withColumns(others or {}), allowMissingColumns=True)
 
 
 def _sieve(codes: DataFrame) -> np.ndarray:

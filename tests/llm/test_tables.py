@@ -1,5 +1,6 @@
 """Keys that occur more than once, broadcast or held apart by a bitmap."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -28,3 +29,19 @@ def test_bitmap_has_a_bit_for_each_code(spark):
     codes = rng.integers(0, 2**40, 20_000)
     sieve = tables._sieve(spark.createDataFrame([(int(c),) for c in codes], "code long"))
     assert np.unpackbits(sieve).sum() == len(np.unique(codes & (tables.SIEVE_BITS - 1)))
+
+
+def test_shuffled_rows_of_earlier_steps_are_deleted(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files():
+        return set(disk.getAllFiles().mkString("\n").split("\n"))
+
+    before = files()
+    tables.saved(spark.range(1000).repartition(7))
+    made = files() - before
+    assert made
+    until = time.time() + 20
+    while made & files() and time.time() < until:
+        tables.saved(spark.range(1))
+    assert not made & files()
