@@ -29,6 +29,8 @@ from fieldpulse.llm.tables import all_columns_kept, attached, lean, saved, small
 GROUP = 4096
 #: Symbols sorted at a time.
 SORTED = 200_000
+#: Texts whose parts a task holds at a time.
+TEXTS = 256
 
 
 class Unit(NamedTuple):
@@ -126,7 +128,7 @@ def _rows_with_cuts(batches: Iterator[pa.RecordBatch], units: list[Unit], keep_t
             columns = [pa.array(x[order], pa.int64()) for x in columns]
             if keep_text:
                 cuts = pa.StructArray.from_arrays(columns, ["core", "around", "width", "at", "first", "end"])
-                yield pa.record_batch({"row_code": rows.column("row_code"), "text": rows.column("text"),
+                yield pa.record_batch({"row_code": rows.column("row_code"), "copies": rows.column("copies"), "text": rows.column("text"),
                                        "cuts": pa.ListArray.from_arrays(of, cuts)})
             else:
                 yield pa.record_batch({"row_code": rows.column("row_code"), "cores": pa.ListArray.from_arrays(of, columns[0])})
@@ -163,22 +165,27 @@ def _repeats(groups: list[tuple[tuple, int, int, bytes, bytes]], units: dict[int
                             "far": pa.array([far[i] for i in found], pa.int64()), "near": pa.array([near[i] for i in found], pa.int64())})
 
 
-def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
-    """For rows of row_code and text that have repeated passages of any unit:
-    row_code, text and spans, the ranges that passages cover, in symbols of ``width``."""
-    of_width = {unit.width: unit for unit in units}
-    length = F.coalesce(*(F.when(F.col("one.width") == unit.width, unit.length) for unit in units))
+def _cut_texts(texts: DataFrame, units: list[Unit]) -> DataFrame:
+    """Texts with cut points whose shared part occurs twice, each text once."""
     rows = saved(texts.mapInArrow(lean(lambda b: _rows_with_cuts(b, units, False)), "row_code long, cores array<long>"))
     total = rows.agg(F.coalesce(F.sum(F.size("cores")), F.lit(0))).first()[0]
     wanted = saved(with_repeated_keys(rows, "cores", total).groupBy("row_code").agg(F.collect_set("key").alias("wanted")))
-    chosen = texts.join(small(wanted.select("row_code")), "row_code", "left_semi")
-    cut = saved(chosen.join(wanted, "row_code").select("row_code", "text", "wanted").mapInArrow(
+    # A text goes on once, however many copies it has.
+    chosen = texts.join(small(wanted.select("row_code")), "row_code", "left_semi").groupBy("row_code").agg(
+        F.count("*").alias("copies"), F.first("text").alias("text"))
+    return saved(chosen.join(wanted, "row_code").select("row_code", "copies", "text", "wanted").mapInArrow(
         lean(lambda b: _rows_with_cuts(b, units, True)),
-        "row_code long, text string, cuts array<struct<core:long,around:long,width:long,at:long,first:long,end:long>>"))
-    cuts = cut.select("row_code", F.explode("cuts").alias("c")).select("row_code", "c.*")
+        "row_code long, copies long, text string, cuts array<struct<core:long,around:long,width:long,at:long,first:long,end:long>>"))
+
+
+def _repeated_parts(cut: DataFrame, cuts: DataFrame, units: list[Unit]) -> DataFrame:
+    """The farthest and nearest start, counted back from the cut point, of repeated
+    passages in each surroundings of a cut point."""
+    of_width = {unit.width: unit for unit in units}
+    length = F.coalesce(*(F.when(F.col("one.width") == unit.width, unit.length) for unit in units))
     # Equal surroundings are sorted once; two of them make every passage in them a repeated one.
     different = saved(cuts.groupBy("core", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_code", "width", "at", "first", "end")).alias("one")))
+        F.sum("copies").alias("n"), F.min(F.struct("row_code", "width", "at", "first", "end")).alias("one")))
     sizes = different.groupBy("core").agg(F.count("*").alias("k"))
     alone = different.where("n > 1").select(
         "around", (F.col("one.at") - F.col("one.first")).alias("far"),
@@ -189,7 +196,8 @@ def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
             "core", "around", parts.alias("parts"), "one.width", "one.at", "one.first", "one.end").alias("c"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Surroundings take many times the room of their text, so a few texts go at a time.
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
             out = [[], [], [], [], [], []]
             for text, found in zip(batch.column("text").to_pylist(), batch.column("c").to_pylist()):
                 whole = one_text(text)
@@ -218,8 +226,8 @@ def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
 
     block = F.pmod("around", F.col("parts")).cast("int")
     surroundings = (
-        to_sort.groupBy("row_code").agg(F.collect_list("c").alias("c")).join(cut.select("row_code", "text").dropDuplicates(["row_code"]), "row_code")
-        .select("text", "c").mapInArrow(read, "core long, around long, parts int, width long, before binary, after binary")
+        to_sort.groupBy("row_code").agg(F.collect_list("c").alias("c")).join(cut.select("row_code", "text"), "row_code")
+        .select("text", "c").mapInArrow(lean(read), "core long, around long, parts int, width long, before binary, after binary")
         # Very many surroundings of one part are cut into blocks, and each pair of blocks is sorted by itself.
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("cell", F.least(block, "other") * F.col("parts") + F.greatest(block, "other"))
@@ -227,13 +235,21 @@ def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
     )
     sorted_out = surroundings.repartition("core", "cell").sortWithinPartitions("core", "cell").mapInArrow(
         lean(sort), "around long, far long, near long")
+    return saved(alone.union(sorted_out).groupBy("around").agg(F.max("far").alias("far"), F.min("near").alias("near")))
+
+
+def repeated_spans(texts: DataFrame, units: list[Unit]) -> DataFrame:
+    """For texts that have repeated passages of any unit, each once: row_code, text
+    and spans, the ranges that passages cover, in symbols of ``width``."""
+    cut = _cut_texts(texts, units)
+    cuts = cut.select("row_code", "copies", F.explode("cuts").alias("c")).select("row_code", "copies", "c.*")
     # Broadcast where it is small, for one passage may be in very many texts.
-    found = small(saved(alone.union(sorted_out).groupBy("around").agg(F.max("far").alias("far"), F.min("near").alias("near"))))
+    found = small(_repeated_parts(cut, cuts, units))
     length = F.coalesce(*(F.when(F.col("width") == unit.width, unit.length) for unit in units))
-    pieces = cuts.dropDuplicates(["row_code", "width", "at"]).join(found, "around").select("row_code", F.struct(
+    pieces = cuts.join(found, "around").select("row_code", F.struct(
         "width", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + length).alias("end")).alias("s"))
     spans = pieces.groupBy("row_code").agg(F.collect_set("s").alias("spans"))
-    return cut.select("row_code", "text").dropDuplicates(["row_code"]).join(spans, "row_code")
+    return cut.select("row_code", "text").join(spans, "row_code")
 
 
 def one_text(text: str) -> Block:
@@ -255,7 +271,7 @@ def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
 
 def _remove(batches: Iterator[pa.RecordBatch], words_go: bool) -> Iterator[pa.RecordBatch]:
     """Take repeated bytes out, and repeated words with them if ``words_go``."""
-    for batch in batches:
+    for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
         out = [[], [], [], [], []]
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             raw, gone = text.encode(), [(s["start"], s["end"]) for s in spans if s["width"] == 1]
@@ -295,19 +311,19 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 40
     texts = docs.select("row_code", text.alias("text"))
     units = [Unit(1, length, 16)] + ([Unit(8, n_words, 4)] if n_words else [])
     changed = saved(repeated_spans(texts, units).select("row_code", "text", "spans").mapInArrow(
-        lambda b: _remove(b, words_go), "row_code long, n_removed long, n_spans long, n_repeated_words long, kept_sha256 string, kept string"))
-    return attached(docs, changed, "row_code").withColumns({
-        "n_removed": F.coalesce("n_removed", F.lit(0)), "n_spans": F.coalesce("n_spans", F.lit(0)),
-        "n_repeated_words": F.coalesce("n_repeated_words", F.lit(0)),
-        "kept_sha256": F.coalesce("kept_sha256", F.sha2(text, 256)), "kept": F.coalesce("kept", text)}).drop("row_code")
+        lean(lambda b: _remove(b, words_go)), "row_code long, n_removed long, n_spans long, n_repeated_words long, kept_sha256 string, kept string"))
+    none = F.lit(0).cast("long")
+    return attached(docs, changed, "row_code", {
+        "n_removed": none, "n_spans": none, "n_repeated_words": none, "kept_sha256": F.sha2(text, 256), "kept": text}).drop("row_code")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 400 bytes that occur twice are gone,
     and how many of its words are in repeated passages of over 50 words."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", n_bytes.alias("n_bytes"))
     return without_repeats(docs, n_words=51, words_go=False).select(
-        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256",
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256",
         "n_repeated_words")
 
 

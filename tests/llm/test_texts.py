@@ -100,6 +100,15 @@ def test_repeated_passages(texts, monkeypatch, group):
     assert sorted((r.doc_id or -1, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(want)
 
 
+def test_copies_of_a_text_are_cut_once(texts, monkeypatch):
+    sizes, saved = [], repeated_passages.saved
+    monkeypatch.setattr(repeated_passages, "saved", lambda df: sizes.append((df.columns, (out := saved(df)).count())) or out)
+    text = prose(3, 120)
+    got = repeated_passages.without_repeats(texts([(i, text, "xx") for i in range(20)] + [(20, prose(4, 120), "xx")])).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: len(text.encode()) if i < 20 else 0 for i in range(21)}
+    assert [n for columns, n in sizes if {"text", "cuts"} <= set(columns)] == [1]
+
+
 @pytest.mark.parametrize("group", [4096, 2])
 def test_repeated_runs_of_words(texts, monkeypatch, group):
     """Runs of 51 short words go, runs of 50 stay, and long words still count by bytes."""
