@@ -21,6 +21,12 @@ def test_transform_and_report_have_no_python(spark, data_dir):
         assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_rows_meet_their_daily_means_with_raw_columns_only(spark, data_dir):
+    plan = transform_readings(over_tables.readings(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join LeftOuter", 1)
+    assert "AS timestamp_iso" in above and "AS timestamp_iso" not in below
+
+
 def test_dedup_collapses_keys_before_the_shuffle(spark, data_dir):
     raw = over_tables.readings(spark, f"{data_dir}/sf0.001")
     plan = _plan(dedup_keep_first(raw))
