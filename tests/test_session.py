@@ -16,3 +16,17 @@ def test_shuffles_start_with_more_partitions_for_larger_tables(spark, scratch, m
         assert int(spark.conf.get(INITIAL)) == found
     finally:
         spark.conf.unset(INITIAL)
+
+
+def test_tasks_get_few_shuffled_bytes(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "64MB")
+        session.use_small_reads(spark)
+        assert int(spark.conf.get(name).rstrip("b")) == session.FETCH_BYTES < 64 << 20
+        spark.conf.set(name, "1MB")
+        session.use_small_reads(spark)
+        assert spark.conf.get(name) == "1MB"
+    finally:
+        spark.conf.set(name, before)
