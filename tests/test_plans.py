@@ -6,6 +6,7 @@ from fieldpulse.operators.cleaning import dedup_keep_first
 from fieldpulse.operators.quality import quality_report
 from fieldpulse.plans import over_tables
 from fieldpulse.plans.transform import transform_readings
+from rows import raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -51,3 +52,14 @@ def test_tasks_read_small_parts_of_files(spark, data_dir):
             assert spark.conf.get(setting).rstrip("b") == after
     finally:
         spark.conf.unset(setting)
+
+
+def test_averages_keep_only_what_they_use(spark, scratch):
+    # Made-up readings; the later copy of the first one and the one without a value don't count.
+    rows = [("s", "2025-06-01T00:10:00Z", "humidity", 40.0, 90.0), ("s", "2025-06-01T00:10:00Z", "humidity", 70.0, 80.0),
+            ("s", "2025-06-01T00:20:00Z", "humidity", 50.0, None), ("s", "2025-06-01T00:30:00Z", "humidity", None, 90.0)]
+    raw(spark, rows).write.parquet(f"{scratch}/readings.parquet")
+    enriched = over_tables.enriched_rows(spark, scratch)
+    assert not {"battery_level", "source_file", "file_row", "timestamp"} & set(enriched.columns)
+    assert sorted(r.value for r in enriched.collect()) == [40.0, 50.0]
+    assert [(str(r.hour_utc), r.readings) for r in over_tables.hourly_series_means(spark, scratch).collect()] == [("2025-06-01 00:00:00", 2)]
